@@ -10,13 +10,16 @@ partition (and group); its running sum is each partition's offset. The count
 table has at most one row per partition (and group), so for a whole-table
 rank it is broadcast.
 
-The input is read twice (rows and counts), so an expensive input should be
-materialized first: ``materialize=True`` checkpoints it to the session's
-checkpoint directory, which also cuts its lineage.
+Range bounds come from a sample whose seed depends on the RDD, so two plans
+over the same rows may cut them differently. The numbered rows are therefore
+checkpointed once (to the session's checkpoint directory, which also cuts
+the lineage) and both the counts and the rows are read from that copy.
 """
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from scanfold.plans.workspace import checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -26,15 +29,12 @@ def _partitions(df: DataFrame, num_partitions):
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_rank(df: DataFrame, order, name: str = "rank", group=(), num_partitions=None,
-              materialize: bool = False) -> DataFrame:
+def with_rank(df: DataFrame, order, name: str = "rank", group=(), num_partitions=None) -> DataFrame:
     """Add ``name`` = 1..n in ``order`` over the table, or within each ``group``.
 
     ``order`` must make rows unique (include an input-order key) for ranks to
     be distinct and reproducible.
     """
-    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
-        df = df.checkpoint(eager=True)
     group = list(group)
     keys = [*group, *order]
     n = _partitions(df, num_partitions)
@@ -42,6 +42,8 @@ def with_rank(df: DataFrame, order, name: str = "rank", group=(), num_partitions
                 .withColumn("_seq", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_seq", 33))
                 .withColumn("_local", F.col("_seq").bitwiseAND(F.lit(_LOW_BITS))))
+    checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     gnames = [f"_g{i}" for i in range(len(group))]
     counts = (numbered.groupBy(F.col("_part").alias("_opart"),
                                *[F.col(g).alias(a) for g, a in zip(group, gnames)])

@@ -73,7 +73,7 @@ def _enriched(spark, src: Sources) -> DataFrame:
 
 
 def _ranked(spark, src: Sources) -> DataFrame:
-    return with_rank(_enriched(spark, src), RANK_ORDER, materialize=True)
+    return with_rank(_enriched(spark, src), RANK_ORDER)
 
 
 def _input_first():
@@ -616,7 +616,7 @@ def report_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _report_ranked(spark, src):
     rep = report_table_of(_applied(spark, src))
-    return with_rank(rep, [*REPORT_ORDER, *[F.col(c) for c in ORDER_COLS]], materialize=True)
+    return with_rank(rep, [*REPORT_ORDER, *[F.col(c) for c in ORDER_COLS]])
 
 
 def report_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -634,7 +634,7 @@ def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def urgent_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     e = _enriched(spark, Sources(spark, base_dir)).filter(F.col("priority").isin("P1", "P2"))
-    ranked = with_rank(e, RANK_ORDER, materialize=True)
+    ranked = with_rank(e, RANK_ORDER)
     return ranked.select(*KEY, "rank", "priority", "risk_score",
                          F.col("attack_technique_id").alias("technique"),
                          F.substring("finding_name", 1, 60).alias("name_short"),
