@@ -127,5 +127,7 @@ def report_table(df: DataFrame) -> DataFrame:
     return df.withColumn("highlight", hl).withColumn("is_verified", verified)
 
 
-REPORT_ORDER = (F.col("is_verified").desc(), F.col("priority").asc_nulls_last(),
-                F.col("risk_score").desc_nulls_last())
+def report_order() -> list:
+    """Verified first, then priority (nulls last), then higher score (nulls last)."""
+    return [F.col("is_verified").desc(), F.col("priority").asc_nulls_last(),
+            F.col("risk_score").desc_nulls_last()]

@@ -52,7 +52,7 @@ def ingest_pass(spark: SparkSession, web_files: DataFrame, host_files: DataFrame
     web = web_files.join(keep, "run_id", "left_semi")
     host = host_files.join(keep, "run_id", "left_semi")
     enriched = stages.enriched_rows(spark, web, host, rules)
-    ranked = with_rank(enriched, stages.RANK_ORDER, name="rank_in_run", group=["run_id"])
+    ranked = with_rank(enriched, stages.rank_order(), name="rank_in_run", group=["run_id"])
     (ranked.select(*STORED_COLS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table_dir))
     (todo.withColumn("pass_id", F.lit(int(pass_id)).cast("bigint")).write.mode("overwrite")

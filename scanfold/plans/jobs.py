@@ -21,8 +21,8 @@ from scanfold.operators.scoring import (
     weighted_priority as weighted_priority_of, weighted_risk as weighted_risk_of,
 )
 from scanfold.operators.triage import (
-    REPORT_ORDER, apply_verdicts as apply_verdicts_to, front_columns as front, latest_verdicts,
-    report_table as report_table_of, validation_queue as queue_of,
+    apply_verdicts as apply_verdicts_to, front_columns as front, latest_verdicts,
+    report_order as report_sort_order, report_table as report_table_of, validation_queue as queue_of,
     verification_route as route_of,
 )
 from scanfold.operators.web import (
@@ -30,7 +30,7 @@ from scanfold.operators.web import (
     report_shape, web_findings as web_rows_of,
 )
 from scanfold.plans import stages
-from scanfold.plans.stages import RANK_ORDER, Sources
+from scanfold.plans.stages import Sources, rank_order
 from scanfold.plans.verdict_store import read_verdict_state, record_verdict_batch
 from scanfold.plans.workspace import work_dir
 from scanfold.schemas import ORDER_COLS, ROW_KEY
@@ -73,7 +73,7 @@ def _enriched(spark, src: Sources) -> DataFrame:
 
 
 def _ranked(spark, src: Sources) -> DataFrame:
-    return with_rank(_enriched(spark, src), RANK_ORDER)
+    return with_rank(_enriched(spark, src), rank_order())
 
 
 def _input_first():
@@ -196,7 +196,7 @@ def process_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     enriched = score(stages.mapped_rows(spark, merged, src.rules()))
     stored = _write_read(enriched.select(*ENRICHED_STORE_COLS), f"{out}/enriched", partition_by=["run_id"])
     _stage_counts_df(spark, obs).write.mode("overwrite").parquet(f"{out}/stage_counts")
-    ranked = with_rank(stored, RANK_ORDER)
+    ranked = with_rank(stored, rank_order())
     return ranked.select(*KEY, "run_id", "asset", "url_or_port", "finding_name", "severity", "cwe",
                          "rule_id", "attack_tactic", "attack_technique_id", "attack_confidence",
                          "needs_review", "severity_normalized", "risk_score", "priority", "rank")
@@ -616,7 +616,7 @@ def report_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _report_ranked(spark, src):
     rep = report_table_of(_applied(spark, src))
-    return with_rank(rep, [*REPORT_ORDER, *[F.col(c) for c in ORDER_COLS]])
+    return with_rank(rep, [*report_sort_order(), *[F.col(c) for c in ORDER_COLS]])
 
 
 def report_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -634,7 +634,7 @@ def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def urgent_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     e = _enriched(spark, Sources(spark, base_dir)).filter(F.col("priority").isin("P1", "P2"))
-    ranked = with_rank(e, RANK_ORDER)
+    ranked = with_rank(e, rank_order())
     return ranked.select(*KEY, "rank", "priority", "risk_score",
                          F.col("attack_technique_id").alias("technique"),
                          F.substring("finding_name", 1, 60).alias("name_short"),

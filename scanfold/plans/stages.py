@@ -25,8 +25,9 @@ ENRICHED_COLS = ("scanner", "report_id", "pos1", "pos2", "pos3", "run_id", "asse
                  "attack_technique_id", "attack_technique_name", "attack_confidence",
                  "needs_review", "severity_normalized", "risk_score", "priority")
 
-# Ranked order: priority, higher score, then input order.
-RANK_ORDER = (F.col("priority").asc(), F.col("risk_score").desc(), *[F.col(c) for c in ORDER_COLS])
+def rank_order() -> list:
+    """Ranked order: priority, higher score, then input order."""
+    return [F.col("priority").asc(), F.col("risk_score").desc(), *[F.col(c) for c in ORDER_COLS]]
 
 
 class Sources:
@@ -102,4 +103,4 @@ def rejected_inputs(web_files: DataFrame, host_files: DataFrame) -> DataFrame:
 
 
 __all__ = ["Sources", "web_rows", "host_rows", "merged_rows", "mapped_rows", "enriched_rows",
-           "rejected_inputs", "RANK_ORDER", "ENRICHED_COLS", "bad_severity"]
+           "rejected_inputs", "rank_order", "ENRICHED_COLS", "bad_severity"]
