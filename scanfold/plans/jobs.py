@@ -45,6 +45,11 @@ SECTION_COLS = ("section", "label", "rank", "rows", "pct")
 # ---------------------------------------------------------------- helpers
 def _write_read(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> DataFrame:
     """Overwrite a stored table and return it read back."""
+    if partition_by:
+        # Rebalance on the partition columns: AQE splits a hot partition value
+        # over several tasks and merges small ones, so each value is written
+        # by few tasks without one task taking a hot value whole.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -28,19 +28,46 @@ def as_of_col(as_of=None) -> Column:
     return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core.
+
+    Parsing runs in the scan's tasks, one file per row; a table landed as a
+    few large row groups would be parsed by a few tasks. When the scan has
+    fewer splits than the session has cores, files are hash-partitioned by
+    ``report_id`` first. A large table already has enough splits and is
+    left as it is.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target, "report_id")
+
+
+def _parse_once(files: DataFrame, doc: Column, extra_valid=None) -> DataFrame:
+    """Add ``doc`` and ``is_valid``, parsing each body exactly once.
+
+    The parse runs inside a generator (``inline`` over a one-element array):
+    Catalyst neither inlines a generator's output into later filters and
+    projections nor pushes filters below it, so uses of ``doc`` downstream
+    never repeat the parse.
+    """
+    parsed = spread_files(files).select(
+        *files.columns, F.inline(F.array(F.struct(doc.alias("doc"), F.col("body").alias("_body")))))
+    valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    if extra_valid is not None:
+        valid = valid & extra_valid(F.col("_body"))
+    return parsed.withColumn("is_valid", valid).drop("_body")
+
+
 def parse_web_reports(files: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed report) and ``is_valid`` (a JSON object) columns."""
-    doc = F.from_json(F.col("body"), WEB_REPORT, _JSON_OPTS)
-    return (files.withColumn("doc", doc)
-            .withColumn("is_valid", F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()))
+    return _parse_once(files, F.from_json(F.col("body"), WEB_REPORT, _JSON_OPTS))
 
 
 def parse_host_reports(files: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed report) and ``is_valid`` (well-formed XML) columns."""
-    doc = F.from_xml(F.col("body"), HOST_REPORT, _XML_OPTS)
-    return (files.withColumn("doc", doc)
-            .withColumn("is_valid", F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-                        & (F.trim(F.col("body")) != "")))
+    return _parse_once(files, F.from_xml(F.col("body"), HOST_REPORT, _XML_OPTS),
+                       lambda body: F.trim(body) != "")
 
 
 def web_documents(files: DataFrame) -> DataFrame:
