@@ -241,17 +241,19 @@ def compile_rules(spark: SparkSession, rules: DataFrame) -> RuleSet:
 def rule_shadowing(findings: DataFrame, rs: RuleSet) -> DataFrame:
     """Per rule: rows it matches on its own, rows it wins, and rows taken earlier.
 
-    One aggregation pass computes every rule's two counters at once.
+    Each row's matching rule ids are listed once, in precedence order, so the
+    first one is the winner. Exploding that short list and counting per rule
+    evaluates every pattern once per row; the partial aggregate runs before
+    the shuffle, which then carries at most one row per rule and task.
     """
-    tagged = findings.withColumn("_win", rs.winner()["rule_id"])
-    aggs = []
-    for r in rs.rules:
-        aggs.append(F.count_if(rs.match(r)).alias(f"m{r.rule_id}"))
-        aggs.append(F.count_if(F.col("_win") == r.rule_id).alias(f"w{r.rule_id}"))
-    counts = tagged.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"),
-                              F.lit(r.match_type).cast("string").alias("match_type"),
-                              F.col(f"m{r.rule_id}").alias("matches"),
-                              F.col(f"w{r.rule_id}").alias("wins")) for r in rs.rules])
-    return (counts.select(F.inline(rows))
+    hits = findings.select(F.posexplode(rs.matched_ids(rs.rules)).alias("pos", "rule_id"))
+    counts = hits.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matches"),
+                                         F.count_if(F.col("pos") == 0).alias("wins"))
+    # Both sides hold at most one row per rule (bounded by MAX_RULES).
+    catalogue = findings.sparkSession.createDataFrame(
+        [(r.rule_id, r.match_type) for r in rs.rules], "rule_id int, match_type string")
+    return (catalogue.join(F.broadcast(counts), "rule_id", "left")
+            .select("rule_id", "match_type",
+                    F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches"),
+                    F.coalesce(F.col("wins"), F.lit(0)).cast("bigint").alias("wins"))
             .withColumn("shadowed", F.col("matches") - F.col("wins")))
