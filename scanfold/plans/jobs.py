@@ -489,10 +489,8 @@ def web_parse_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     src = Sources(spark, base_dir)
     web = _web(src)
     wd = dedup_web_rows(web)
-    stage = (wd.agg(F.count(F.lit(1)).alias("d"))
-             .crossJoin(web.agg(F.count(F.lit(1)).alias("e")))
-             .select(F.inline(F.array(F.struct(F.lit("extracted").alias("label"), F.col("e").alias("rows")),
-                                      F.struct(F.lit("deduplicated").alias("label"), F.col("d").alias("rows"))))))
+    stage = (web.agg(F.lit("extracted").alias("label"), F.count(F.lit(1)).alias("rows"))
+             .unionByName(wd.agg(F.lit("deduplicated").alias("label"), F.count(F.lit(1)).alias("rows"))))
     sev = S.level_counts(wd, "severity", WEB_LEVELS, with_pct=True)
     assets = wd.agg(F.count_distinct(F.coalesce(F.col("asset"), F.lit(""))).alias("rows")) \
         .withColumn("label", F.lit("assets"))
