@@ -91,21 +91,30 @@ _JAVA_OK: dict = {}
 
 
 def _java_accepts(spark: SparkSession, regexes) -> dict:
-    """Which regexes Java compiles. Evaluated on a one-row local relation, so
-    the check is constant-folded on the driver and runs no job."""
+    """Which regexes Java compiles.
+
+    Each pattern is applied to a literal over the one-row relation, so the
+    optimizer folds it to a constant on the driver and no job runs; a
+    pattern Java rejects fails while folding. A failing group is split in
+    halves to find the patterns at fault.
+    """
     todo = [r for r in dict.fromkeys(regexes) if r not in _JAVA_OK]
-    if todo:
-        probe = spark.createDataFrame([("",)], "s string")
+    one_row = spark.sql("SELECT '' AS s")
+
+    def check(group):
         try:
-            probe.select(*[F.col("s").rlike(r) for r in todo]).collect()
-            _JAVA_OK.update({r: True for r in todo})
+            one_row.select(*[F.col("s").rlike(r) for r in group]).collect()
+            _JAVA_OK.update({r: True for r in group})
         except Exception:
-            for r in todo:
-                try:
-                    probe.select(F.col("s").rlike(r)).collect()
-                    _JAVA_OK[r] = True
-                except Exception:
-                    _JAVA_OK[r] = False
+            if len(group) == 1:
+                _JAVA_OK[group[0]] = False
+            else:
+                mid = len(group) // 2
+                check(group[:mid])
+                check(group[mid:])
+
+    if todo:
+        check(todo)
     return {r: _JAVA_OK[r] for r in regexes}
 
 
