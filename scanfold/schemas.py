@@ -98,3 +98,22 @@ ROW_KEY = ("scanner", "report_id", "pos1", "pos2", "pos3")
 
 WEB_SCANNER = "ZAP"
 HOST_SCANNER = "OpenVAS"
+
+# Input tables as landed. Reading with a declared schema skips schema
+# inference (a job per read that touches file footers) and fixes the types
+# every job relies on.
+INPUT_TABLES = {
+    "web_scan_files": REPORT_FILES,
+    "host_scan_files": REPORT_FILES,
+    "scan_runs": "run_id string, target string, started_at timestamp, finished_at timestamp, "
+                 "requested_by string",
+    "mapping_rules": "rule_id int, match_type string, pattern string, technique_id string, "
+                     "technique_name string, tactic string, confidence string, reason string",
+    "asset_register": "asset_host string, criticality decimal(4,2), exposure string, owner string, "
+                      "updated_at timestamp",
+    "agent_verdicts": "verdict_id bigint, run_id string, scanner string, asset string, url_or_port string, "
+                      "finding_name string, checked_at timestamp, agent_status string, "
+                      "agent_command string, agent_evidence string",
+}
+# Tables a dataset may lack: no reports from a source, or no verdicts yet.
+OPTIONAL_TABLES = ("web_scan_files", "host_scan_files", "agent_verdicts")
