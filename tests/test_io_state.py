@@ -123,3 +123,20 @@ def test_incremental_runs(spark, golden_dir):
     assert {r["run_id"] for r in stored.collect()} == {"run-1"}  # run-2 is still open
     ranks = sorted(r["rank_in_run"] for r in stored.collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_absent_web_source_and_verdicts(spark, golden_dir, tmp_path):
+    """A dataset without web reports or verdicts processes its host reports alone."""
+    import os
+
+    from scanfold.plans import jobs
+
+    for t in ("host_scan_files", "mapping_rules", "scan_runs", "asset_register"):
+        os.symlink(f"{golden_dir}/{t}.parquet", tmp_path / f"{t}.parquet")
+    full = jobs.process_reports(spark, golden_dir)
+    host_only = jobs.process_reports(spark, str(tmp_path))
+    assert host_only.columns == full.columns
+    assert {r["scanner"] for r in host_only.select("scanner").distinct().collect()} <= {"OpenVAS"}
+    assert host_only.count() == full.filter("scanner = 'OpenVAS'").count()
+    applied = jobs.apply_verdicts(spark, str(tmp_path))
+    assert applied.filter("agent_status <> 'WAITING'").count() == 0
