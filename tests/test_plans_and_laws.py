@@ -89,3 +89,21 @@ def test_first_per_key_keeps_first_in_order(spark):
     for k, o, i in sorted(data, key=lambda x: (x[1], x[2])):
         want.setdefault(k, (o, i))
     assert got == want
+
+
+def test_rule_shadowing_on_full_rule_list(spark, data_dir):
+    """Every rule of a real rule list: matches are the match_* rows, wins the mapping."""
+    import os
+    sf = os.path.join(data_dir, "sf0.01")
+    shadow = {r["rule_id"]: r for r in jobs.rule_shadowing(spark, sf).collect()}
+    assert len(shadow) == jobs.rule_table(spark, sf).count()
+    matched = {}
+    for job in (jobs.match_name, jobs.match_cwe, jobs.match_cve_prefix, jobs.match_cve_regex):
+        for r in job(spark, sf).groupBy("rule_id").count().collect():
+            matched[r["rule_id"]] = r["count"]
+    wins = {r["rule_id"]: r["count"] for r in
+            jobs.attack_mapping(spark, sf).filter("rule_id IS NOT NULL").groupBy("rule_id").count().collect()}
+    for rid, r in shadow.items():
+        assert r["matches"] == matched.get(rid, 0)
+        assert r["wins"] == wins.get(rid, 0)
+        assert r["shadowed"] == r["matches"] - r["wins"] >= 0
