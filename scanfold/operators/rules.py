@@ -225,18 +225,20 @@ class RuleSet:
         w = F.col("_rule")
         hit = w.isNotNull()
         conf = F.when(hit, w["confidence"]).otherwise(F.lit(0.0))
-        return (df.withColumn("_rule", self.winner(per_id))
-                .withColumns({
-                    "rule_id": w["rule_id"],
-                    "attack_tactic": F.when(hit, w["tactic"]).otherwise(F.lit(DEFAULT_TACTIC)),
-                    "attack_technique_id": w["technique_id"],
-                    "attack_technique_name": w["technique_name"],
-                    "attack_confidence": conf,
-                    "mapping_method": F.when(hit, F.lit("rule")).otherwise(F.lit("rule_no_match")),
-                    "reason": F.when(hit, w["reason"]).otherwise(F.lit(NO_MATCH_REASON)),
-                    "needs_review": conf < REVIEW_BELOW,
-                })
-                .drop("_rule"))
+        added = {
+            "rule_id": w["rule_id"],
+            "attack_tactic": F.when(hit, w["tactic"]).otherwise(F.lit(DEFAULT_TACTIC)),
+            "attack_technique_id": w["technique_id"],
+            "attack_technique_name": w["technique_name"],
+            "attack_confidence": conf,
+            "mapping_method": F.when(hit, F.lit("rule")).otherwise(F.lit("rule_no_match")),
+            "reason": F.when(hit, w["reason"]).otherwise(F.lit(NO_MATCH_REASON)),
+            "needs_review": conf < REVIEW_BELOW,
+        }
+        # Two projections: the winning rule once per row, then its labels.
+        kept = [F.col(c) for c in df.columns if c not in added]
+        return (df.select(*kept, self.winner(per_id).alias("_rule"))
+                .select(*kept, *[e.alias(n) for n, e in added.items()]))
 
 
 def compile_rules(spark: SparkSession, rules: DataFrame) -> RuleSet:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from scanfold.functions import (
     canonical_severity, priority_tier, risk_score, strip_ws, target_host, target_url,
@@ -32,22 +32,28 @@ REMEDIATION_WINDOWS = {"P1": timedelta(hours=24), "P2": timedelta(days=7), "P3":
 _DEC = "decimal(10,4)"
 
 
+def _severity_source(columns) -> Column:
+    """The severity column, else risk, else 'Unknown'."""
+    if "severity" in columns:
+        return F.col("severity")
+    if "risk" in columns:
+        return F.col("risk")
+    return F.lit("Unknown")
+
+
 def severity_column(df: DataFrame) -> DataFrame:
     """Add ``source_severity``: the severity column, else risk, else 'Unknown'."""
-    if "severity" in df.columns:
-        return df.withColumn("source_severity", F.col("severity"))
-    if "risk" in df.columns:
-        return df.withColumn("source_severity", F.col("risk"))
-    return df.withColumn("source_severity", F.lit("Unknown"))
+    return df.withColumn("source_severity", _severity_source(df.columns))
 
 
 def score(df: DataFrame) -> DataFrame:
-    """Add severity_normalized, risk_score and priority (other columns pass through)."""
-    src = severity_column(df)
-    return (src.withColumn("severity_normalized", canonical_severity(F.col("source_severity")))
-            .drop("source_severity")
-            .withColumn("risk_score", risk_score("severity_normalized"))
-            .withColumn("priority", priority_tier("risk_score")))
+    """Add severity_normalized, risk_score and priority (other columns pass through).
+
+    Two projections: the canonical severity, then score and tier from it.
+    """
+    sev = df.withColumn("severity_normalized", canonical_severity(_severity_source(df.columns)))
+    risk = risk_score("severity_normalized")
+    return sev.withColumns({"risk_score": risk, "priority": priority_tier(risk)})
 
 
 def _lookup(c, table: dict, default: str):
