@@ -2,8 +2,9 @@
 
 Stored tables live under the session's checkpoint directory
 (``spark.checkpoint.dir``), the shared folder a cluster names for lineage
-cuts. A session without one gets a fresh local folder only when it runs in
-local mode; on a cluster the setting is required.
+cuts, in a folder of the running application. A session without one gets a
+fresh local folder only when it runs in local mode; on a cluster the setting
+is required.
 """
 
 import tempfile
@@ -26,5 +27,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for stored tables under the checkpoint directory."""
-    return "/".join([checkpoint_dir(spark).rstrip("/"), "tables", *parts])
+    """A folder for stored tables under the checkpoint directory.
+
+    Folders are scoped to the running application, so a job that overwrites
+    its stored table replaces only what this application wrote.
+    """
+    app = spark.sparkContext.applicationId
+    return "/".join([checkpoint_dir(spark).rstrip("/"), "tables", app, *parts])
