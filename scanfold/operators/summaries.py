@@ -93,3 +93,19 @@ def summary_rows(section: str, df: DataFrame, label: str, rows: str = "rows",
         (F.col(rank).cast("int") if rank else F.lit(None).cast("int")).alias("rank"),
         F.col(rows).cast("bigint").alias("rows"),
         (F.col(pct).cast("double") if pct else F.lit(None).cast("double")).alias("pct"))
+
+
+def asset_rollup(due: DataFrame) -> DataFrame:
+    """Per asset: findings, findings per weighted tier, highest weighted score
+    and earliest remediation deadline.
+
+    ``due`` carries weighted_priority, weighted_score and due_at (see
+    ``scoring.remediation_due``). One partial aggregation before the shuffle,
+    so an asset holding a large share of the findings costs one row per task.
+    """
+    tier = F.col("weighted_priority")
+    return due.groupBy("asset").agg(
+        F.count(F.lit(1)).alias("findings"),
+        *[F.count_if(tier == p).alias(p.lower()) for p in PRIORITIES],
+        F.max("weighted_score").alias("max_weighted_score"),
+        F.min("due_at").alias("first_due_at"))

@@ -416,6 +416,12 @@ def remediation_due(spark: SparkSession, base_dir: str) -> DataFrame:
         *KEY, "weighted_priority", "scan_time", "due_at")
 
 
+def asset_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per asset: findings by weighted tier, top weighted score, first deadline."""
+    return S.asset_rollup(due_of(_weighted(spark, Sources(spark, base_dir)))).select(
+        "asset", "findings", "p1", "p2", "p3", "p4", "max_weighted_score", "first_due_at")
+
+
 def verification_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_of(_enriched(spark, Sources(spark, base_dir))).select(*KEY, "route", "port_hint")
 

@@ -124,3 +124,30 @@ def test_urgent_and_report(spark, golden_only):
         "Operating System End of Life", "Cross Site Scripting (Reflected)", "Source Code Disclosure",
         "Hardcoded Password", "OpenSSH Multiple Flaws"]
     assert [r["rank"] for r in urgent] == [1, 2, 3, 4, 5]
+
+
+def test_asset_risk_rollup_adds_up(spark, golden_dir, data_dir):
+    """The rollup equals grouping the remediation rows by asset by hand."""
+    import os
+    from collections import defaultdict
+
+    for d in (golden_dir, os.path.join(data_dir, "sf0.001")):
+        due = jobs.remediation_due(spark, d).join(
+            jobs.weighted_risk(spark, d), ["scanner", "report_id", "pos1", "pos2", "pos3"])
+        assets = {(r["scanner"], r["report_id"], r["pos1"], r["pos2"], r["pos3"]): r["asset"]
+                  for r in jobs.score_findings(spark, d).collect()}
+        want = defaultdict(lambda: {"findings": 0, "p1": 0, "p2": 0, "p3": 0, "p4": 0,
+                                    "max_weighted_score": None, "first_due_at": None})
+        for r in due.collect():
+            w = want[assets[(r["scanner"], r["report_id"], r["pos1"], r["pos2"], r["pos3"])]]
+            w["findings"] += 1
+            w[r["weighted_priority"].lower()] += 1
+            if r["weighted_score"] is not None and (w["max_weighted_score"] is None
+                                                    or r["weighted_score"] > w["max_weighted_score"]):
+                w["max_weighted_score"] = r["weighted_score"]
+            if r["due_at"] is not None and (w["first_due_at"] is None or r["due_at"] < w["first_due_at"]):
+                w["first_due_at"] = r["due_at"]
+        got = {r["asset"]: {k: r[k] for k in ("findings", "p1", "p2", "p3", "p4", "max_weighted_score",
+                                              "first_due_at")}
+               for r in jobs.asset_risk_rollup(spark, d).collect()}
+        assert got == dict(want)
