@@ -69,19 +69,21 @@ def top_k(df: DataFrame, key: str, first_by, k: int = None, label: str = None) -
 def top_with_other(df: DataFrame, key: str, first_by, k: int = 10, other: str = "Other") -> DataFrame:
     """Top k groups with percent of all rows, and one ``Other`` row if more exist.
 
-    ``key`` must be a bounded label (tactics come from the rule table).
+    One chain over ``df``: count per group and rank, fold ranks above k into
+    ``Other`` (rank k+1, pct null), then aggregate the folded rows. ``key``
+    must be a bounded label (tactics come from the rule table), so the ranked
+    groups are few.
     """
-    ranked = top_k(df, key, first_by)
-    total = F.sum("rows").over(Window.partitionBy())
-    ranked = ranked.withColumn("_total", total)
-    top = ranked.filter(F.col("rank") <= k).select(
-        "rank", key, "rows", _pct(F.col("rows"), F.col("_total")).alias("pct"))
-    rest = (ranked.filter(F.col("rank") > k)
-            .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("_n"))
-            .filter("_n > 0")
-            .select(F.lit(k + 1).cast("int").alias("rank"), F.lit(other).alias(key),
-                    F.col("rows").cast("bigint").alias("rows"), F.lit(None).cast("double").alias("pct")))
-    return top.unionByName(rest)
+    in_top = F.col("rank") <= k
+    folded = top_k(df, key, first_by).select(
+        F.when(in_top, F.col("rank")).otherwise(F.lit(k + 1)).alias("rank"),
+        F.when(in_top, F.col(key)).otherwise(F.lit(other)).alias(key),
+        "rows")
+    out = (folded.groupBy("rank", key).agg(F.sum("rows").alias("rows"))
+           .withColumn("_total", F.sum("rows").over(Window.partitionBy())))
+    return out.select(
+        F.col("rank").cast("int").alias("rank"), key, F.col("rows").cast("bigint").alias("rows"),
+        F.when(F.col("rank") <= k, _pct(F.col("rows"), F.col("_total"))).cast("double").alias("pct"))
 
 
 def summary_rows(section: str, df: DataFrame, label: str, rows: str = "rows",

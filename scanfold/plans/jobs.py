@@ -491,12 +491,22 @@ def top_techniques(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 
 
 def web_parse_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web ingest summary from one pass over the web reports.
+
+    The deduplicated rows are stored once; the extracted and deduplicated
+    counts are observed during that write, and every section reads the
+    stored rows, so the reports are parsed once.
+    """
     from scanfold.functions.text import WEB_LEVELS
     src = Sources(spark, base_dir)
-    web = _web(src)
-    wd = dedup_web_rows(web)
-    stage = (web.agg(F.lit("extracted").alias("label"), F.count(F.lit(1)).alias("rows"))
-             .unionByName(wd.agg(F.lit("deduplicated").alias("label"), F.count(F.lit(1)).alias("rows"))))
+    obs = {k: Observation(k) for k in ("extracted", "deduplicated")}
+    one = F.count(F.lit(1)).alias("n")
+    wd = dedup_web_rows(_web(src).observe(obs["extracted"], one)).observe(obs["deduplicated"], one)
+    wd = _write_read(wd.select(*ORDER_COLS, "finding_name", "severity", "asset"),
+                     work_dir(spark, "web_parse_summary", "web_dedup"))
+    stage = spark.createDataFrame(
+        [(k, int(obs[k].get.get("n", 0) or 0)) for k in ("extracted", "deduplicated")],
+        "label string, rows bigint")
     sev = S.level_counts(wd, "severity", WEB_LEVELS, with_pct=True)
     assets = wd.agg(F.count_distinct(F.coalesce(F.col("asset"), F.lit(""))).alias("rows")) \
         .withColumn("label", F.lit("assets"))

@@ -107,3 +107,32 @@ def test_rule_shadowing_on_full_rule_list(spark, data_dir):
         assert r["matches"] == matched.get(rid, 0)
         assert r["wins"] == wins.get(rid, 0)
         assert r["shadowed"] == r["matches"] - r["wins"] >= 0
+
+
+def _section(rows, name):
+    return {r["label"]: (r["rank"], r["rows"], None if r["pct"] is None else round(r["pct"], 9))
+            for r in rows if r["section"] == name}
+
+
+def test_summaries_equal_their_parts(spark, data_dir):
+    import os
+    sf = os.path.join(data_dir, "sf0.01")
+    web = jobs.web_parse_summary(spark, sf).collect()
+    assert _section(web, "stage") == {"extracted": (None, jobs.web_findings(spark, sf).count(), None),
+                                      "deduplicated": (None, jobs.dedup_web(spark, sf).count(), None)}
+    assert _section(web, "severity") == {r["severity"]: (None, r["rows"], round(r["pct"], 9))
+                                         for r in jobs.web_severity_distribution(spark, sf).collect()}
+    assert _section(web, "assets") == {"assets": (None, jobs.asset_count(spark, sf).first()["assets"], None)}
+    assert _section(web, "top_names") == {r["finding_name"]: (r["rank"], r["rows"], None)
+                                          for r in jobs.top_finding_types(spark, sf).collect()}
+    assert _section(web, "top_assets") == {r["asset"]: (r["rank"], r["rows"], None)
+                                           for r in jobs.top_assets(spark, sf).collect()}
+    mapping = jobs.mapping_summary(spark, sf).collect()
+    assert _section(mapping, "tactics") == {
+        r["attack_tactic"]: (r["rank"], r["rows"], None if r["pct"] is None else round(r["pct"], 9))
+        for r in jobs.top_tactics_with_other(spark, sf).collect()}
+    cov = jobs.mapping_coverage(spark, sf).first()
+    assert _section(mapping, "coverage") == {"mapped": (None, cov["mapped"], round(cov["mapped_pct"], 9)),
+                                             "unmapped": (None, cov["unmapped"], round(cov["unmapped_pct"], 9))}
+    assert _section(mapping, "bands") == {r["band"]: (None, r["rows"], None)
+                                          for r in jobs.confidence_bands(spark, sf).collect()}
