@@ -54,7 +54,10 @@ def _write_read(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    # The schema is known: reading with it skips footer reads and type
+    # inference of the partition values (partition columns come last, as
+    # Spark lays them out).
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
 def _web(src: Sources) -> DataFrame:
