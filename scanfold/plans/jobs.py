@@ -425,6 +425,14 @@ def asset_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         "asset", "findings", "p1", "p2", "p3", "p4", "max_weighted_score", "first_due_at")
 
 
+def late_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished runs that received files after finishing: how many and how late."""
+    from scanfold.operators.runs import late_files as late_of
+    src = Sources(spark, base_dir)
+    return late_of(src.web_files(), src.host_files(), src.runs()).select(
+        "run_id", "finished_at", "late_files", "late_web_files", "last_received_at", "hours_late")
+
+
 def verification_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_of(_enriched(spark, Sources(spark, base_dir))).select(*KEY, "route", "port_hint")
 

@@ -151,3 +151,34 @@ def test_asset_risk_rollup_adds_up(spark, golden_dir, data_dir):
                                               "first_due_at")}
                for r in jobs.asset_risk_rollup(spark, d).collect()}
         assert got == dict(want)
+
+
+def test_late_files_against_plain_python(spark, data_dir):
+    """Late files per finished run, counted by hand from the landed tables."""
+    import os
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    dirs = [os.path.join(data_dir, "sf0.001")]
+    if os.path.isdir(os.path.join(data_dir, "odd")):
+        dirs.append(os.path.join(data_dir, "odd"))
+    for d in dirs:
+        finished = {r["run_id"]: r["finished_at"] for r in pq.read_table(f"{d}/scan_runs.parquet").to_pylist()
+                    if r["finished_at"] is not None}
+        want = defaultdict(lambda: [0, 0, None])
+        for table, web in (("web_scan_files", 1), ("host_scan_files", 0)):
+            for f in pq.read_table(f"{d}/{table}.parquet", columns=["run_id", "received_at"]).to_pylist():
+                end = finished.get(f["run_id"])
+                if end is not None and f["received_at"] > end:
+                    w = want[f["run_id"]]
+                    w[0] += 1
+                    w[1] += web
+                    w[2] = f["received_at"] if w[2] is None else max(w[2], f["received_at"])
+        got = {r["run_id"]: r for r in jobs.late_files(spark, d).collect()}
+        assert set(got) == set(want)
+        for run, (n, n_web, last) in want.items():
+            r = got[run]
+            assert (r["late_files"], r["late_web_files"]) == (n, n_web)
+            assert r["last_received_at"].replace(tzinfo=timezone.utc) == last.astimezone(timezone.utc)
+            assert r["hours_late"] == int((last - finished[run]).total_seconds() // 3600)
