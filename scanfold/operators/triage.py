@@ -131,3 +131,22 @@ def report_order() -> list:
     """Verified first, then priority (nulls last), then higher score (nulls last)."""
     return [F.col("is_verified").desc(), F.col("priority").asc_nulls_last(),
             F.col("risk_score").desc_nulls_last()]
+
+
+def verdict_conflicts(verdicts: DataFrame) -> DataFrame:
+    """Finding keys whose valid verdicts at one ``checked_at`` disagree on the status.
+
+    For such a key and time the latest verdict is decided by ``verdict_id``
+    alone; ``kept_status`` is what that rule keeps. Exact copies count once.
+    Every aggregate is partial, so a key with many verdicts is folded on the
+    map side.
+    """
+    status = normalized_status("agent_status")
+    valid = verdicts.select(*VERDICT_KEY, "checked_at", "verdict_id", status.alias("status")) \
+        .filter(F.col("status").isin(*VALID_STATUSES))
+    return (valid.groupBy(*VERDICT_KEY, "checked_at")
+            .agg(F.count_distinct("verdict_id").alias("verdicts"),
+                 F.count_distinct("status").alias("statuses"),
+                 F.max("verdict_id").alias("kept_verdict_id"),
+                 F.max_by("status", "verdict_id").alias("kept_status"))
+            .filter(F.col("statuses") > 1))

@@ -639,6 +639,14 @@ def record_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_verdict_state(spark, store)
 
 
+def verdict_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose valid verdicts at the same check time disagree."""
+    from scanfold.operators.triage import verdict_conflicts as conflicts_of
+    return conflicts_of(Sources(spark, base_dir).verdicts()).select(
+        "run_id", "scanner", "asset", "url_or_port", "finding_name", "checked_at", "verdicts",
+        "statuses", "kept_verdict_id", "kept_status")
+
+
 def report_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_table_of(_applied(spark, Sources(spark, base_dir))).select(
         *KEY, "priority", "risk_score", "agent_status", "highlight", "is_verified")

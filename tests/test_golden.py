@@ -182,3 +182,59 @@ def test_late_files_against_plain_python(spark, data_dir):
             assert (r["late_files"], r["late_web_files"]) == (n, n_web)
             assert r["last_received_at"].replace(tzinfo=timezone.utc) == last.astimezone(timezone.utc)
             assert r["hours_late"] == int((last - finished[run]).total_seconds() // 3600)
+
+
+def _utc(t):
+    t = t.to_pydatetime() if hasattr(t, "to_pydatetime") else t
+    return t.replace(tzinfo=timezone.utc) if t.tzinfo is None else t.astimezone(timezone.utc)
+
+
+def test_verdict_conflicts_against_plain_python(spark, data_dir, golden_dir, tmp_path):
+    """Disagreeing verdicts at one check time, grouped by hand from the verdict table."""
+    import os
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    # Made-up verdicts for the test: two keys checked twice at one time with
+    # different statuses (one padded and lower case), an exact copy, an
+    # invalid status and a key whose repeated verdicts agree.
+    t1, t2 = datetime(2026, 3, 1, 10, 0), datetime(2026, 3, 2, 9, 30)
+    made_up = [
+        (1, "run-1", "ZAP", "a.example", "https://a.example/x", "XSS", t1, "REPRODUCED"),
+        (2, "run-1", "ZAP", "a.example", "https://a.example/x", "XSS", t1, " not_reproduced "),
+        (2, "run-1", "ZAP", "a.example", "https://a.example/x", "XSS", t1, " not_reproduced "),
+        (3, "run-1", "ZAP", "a.example", "https://a.example/x", "XSS", t1, "PENDING"),
+        (4, "run-2", "OpenVAS", "10.0.0.1", "22/tcp", "SSH", t2, "ERROR"),
+        (5, "run-2", "OpenVAS", "10.0.0.1", "22/tcp", "SSH", t2, "CONFIRMED_PRESENT"),
+        (6, "run-2", "OpenVAS", "10.0.0.2", "80/tcp", "HTTP", t2, "ERROR"),
+        (7, "run-2", "OpenVAS", "10.0.0.2", "80/tcp", "HTTP", t2, "ERROR"),
+    ]
+    spark.createDataFrame(
+        [(*r, None, None) for r in made_up],
+        "verdict_id bigint, run_id string, scanner string, asset string, url_or_port string, "
+        "finding_name string, checked_at timestamp, agent_status string, agent_command string, "
+        "agent_evidence string").write.parquet(str(tmp_path / "agent_verdicts.parquet"))
+
+    valid = {"CONFIRMED_PRESENT", "REPRODUCED", "CHECKED_NO_EXPLOIT", "NOT_REPRODUCED", "ERROR"}
+    key_cols = ("run_id", "scanner", "asset", "url_or_port", "finding_name")
+    dirs = [str(tmp_path), golden_dir, os.path.join(data_dir, "sf0.001")]
+    if os.path.isdir(os.path.join(data_dir, "odd")):
+        dirs.append(os.path.join(data_dir, "odd"))
+    for d in dirs:
+        groups = defaultdict(dict)
+        for v in pq.read_table(f"{d}/agent_verdicts.parquet").to_pylist():
+            status = (v["agent_status"] or "").strip().upper()
+            if status in valid:
+                groups[tuple(v[c] for c in key_cols) + (_utc(v["checked_at"]),)][v["verdict_id"]] = status
+        want = {}
+        for k, by_id in groups.items():
+            if len(set(by_id.values())) > 1:
+                kept = max(by_id)
+                want[k] = (len(by_id), len(set(by_id.values())), kept, by_id[kept])
+        got = {tuple(r[c] for c in key_cols) + (_utc(r["checked_at"]),):
+               (r["verdicts"], r["statuses"], r["kept_verdict_id"], r["kept_status"])
+               for r in jobs.verdict_conflicts(spark, d).collect()}
+        assert got == want
+        if d == str(tmp_path):
+            assert sorted(v[2:] for v in got.values()) == [(2, "NOT_REPRODUCED"), (5, "CONFIRMED_PRESENT")]
