@@ -27,6 +27,11 @@ PAIRS = {
     "asset_count": "web_asset_count",
     "top_finding_types": "top_finding_types",
     "top_assets": "top_assets",
+    "clean_text": "clean_text",
+    "instance_cap": "instance_cap",
+    "instanceless_alerts": "instanceless_alerts",
+    "evidence_text": "evidence_text",
+    "web_parse_summary": "web_parse_summary",
 }
 
 
