@@ -32,6 +32,8 @@ PAIRS = {
     "instanceless_alerts": "instanceless_alerts",
     "evidence_text": "evidence_text",
     "web_parse_summary": "web_parse_summary",
+    "late_files": "late_files",
+    "verdict_conflicts": "verdict_conflicts",
 }
 
 
