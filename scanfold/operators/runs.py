@@ -24,3 +24,31 @@ def late_files(web_files: DataFrame, host_files: DataFrame, runs: DataFrame) ->
         F.sum("web").cast("bigint").alias("late_web_files"),
         F.max("received_at").alias("last_received_at"),
         hours.cast("bigint").alias("hours_late"))
+
+
+def run_progress(web_files: DataFrame, host_files: DataFrame, runs: DataFrame,
+                 merged: DataFrame) -> DataFrame:
+    """Per scan run: files landed per source, merged findings produced, last arrival
+    and whether the run has finished.
+
+    One row per run named by ``runs`` or by a landed file. Every side is
+    aggregated to one row per run before the joins (partial aggregation
+    folds a run with a large share of the files or findings on the map
+    side), so the joins match one row to one row.
+    """
+    cols = ("run_id", "received_at")
+    files = (web_files.select(*cols, F.lit(1).alias("web"))
+             .unionByName(host_files.select(*cols, F.lit(0).alias("web"))))
+    landed = files.groupBy("run_id").agg(
+        F.sum("web").cast("bigint").alias("web_files"),
+        F.count_if(F.col("web") == 0).alias("host_files"),
+        F.max("received_at").alias("last_received_at"))
+    found = merged.groupBy("run_id").agg(F.count(F.lit(1)).alias("findings"))
+    known = runs.select("run_id", "target", "finished_at")
+    return (known.join(landed, "run_id", "full").join(found, "run_id", "left")
+            .select("run_id", "target",
+                    F.col("finished_at").isNotNull().alias("finished"),
+                    F.coalesce("web_files", F.lit(0)).alias("web_files"),
+                    F.coalesce("host_files", F.lit(0)).alias("host_files"),
+                    F.coalesce("findings", F.lit(0)).alias("findings"),
+                    "last_received_at"))

@@ -433,6 +433,13 @@ def late_files(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id", "finished_at", "late_files", "late_web_files", "last_received_at", "hours_late")
 
 
+def run_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scan run: files landed, findings produced, last arrival, finished or not."""
+    from scanfold.operators.runs import run_progress as progress_of
+    src = Sources(spark, base_dir)
+    return progress_of(src.web_files(), src.host_files(), src.runs(), _merged(src))
+
+
 def verification_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_of(_enriched(spark, Sources(spark, base_dir))).select(*KEY, "route", "port_hint")
 

@@ -238,3 +238,25 @@ def test_verdict_conflicts_against_plain_python(spark, data_dir, golden_dir, tmp
         assert got == want
         if d == str(tmp_path):
             assert sorted(v[2:] for v in got.values()) == [(2, "NOT_REPRODUCED"), (5, "CONFIRMED_PRESENT")]
+
+
+def test_run_progress_against_plain_python(spark, data_dir, golden_dir):
+    """Files per run counted by hand; findings per run from the merged table."""
+    import os
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    for d in (golden_dir, os.path.join(data_dir, "sf0.001")):
+        runs = {r["run_id"]: r for r in pq.read_table(f"{d}/scan_runs.parquet").to_pylist()}
+        web = Counter(r["run_id"] for r in pq.read_table(f"{d}/web_scan_files.parquet", columns=["run_id"]).to_pylist())
+        host = Counter(r["run_id"] for r in pq.read_table(f"{d}/host_scan_files.parquet", columns=["run_id"]).to_pylist())
+        found = Counter(r["run_id"] for r in jobs.dedup_findings(spark, d).select("run_id").collect())
+        got = {r["run_id"]: r for r in jobs.run_progress(spark, d).collect()}
+        assert set(got) == set(runs) | set(web) | set(host)
+        for run, r in got.items():
+            known = runs.get(run)
+            assert r["target"] == (known["target"] if known else None)
+            assert r["finished"] == bool(known and known["finished_at"] is not None)
+            assert (r["web_files"], r["host_files"], r["findings"]) == (web[run], host[run], found[run])
+        assert sum(r["findings"] for r in got.values()) == sum(found.values())
