@@ -21,14 +21,26 @@ def first_per_key(df: DataFrame, key, order=ORDER_COLS) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def _reject_key(df: DataFrame, key) -> tuple:
+    """With a ``_reason`` column, each reject row is a key of its own."""
+    if "_reason" not in df.columns:
+        return df, tuple(key)
+    own = F.when(F.col("_reason").isNotNull(), F.struct("report_id", "pos1"))
+    return df.withColumn("_reject_key", own), (*key, "_reject_key")
+
+
 def dedup_web(web: DataFrame) -> DataFrame:
     """First web finding per run, name, severity and asset."""
-    return first_per_key(web, WEB_DEDUP_KEY)
+    df, key = _reject_key(web, WEB_DEDUP_KEY)
+    out = first_per_key(df, key)
+    return out.drop("_reject_key") if "_reject_key" in df.columns else out
 
 
 def dedup_findings(merged: DataFrame) -> DataFrame:
     """First merged finding per run, scanner, asset, location and name."""
-    return first_per_key(merged, MERGED_DEDUP_KEY)
+    df, key = _reject_key(merged, MERGED_DEDUP_KEY)
+    out = first_per_key(df, key)
+    return out.drop("_reject_key") if "_reject_key" in df.columns else out
 
 
 def union_findings(web: DataFrame, host: DataFrame) -> DataFrame:

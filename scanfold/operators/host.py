@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from scanfold.functions import (
     cvss_band, cvss_score, empty_to_null, is_decimal_text, severity_score, strip_ws,
 )
-from scanfold.schemas import HOST_SCANNER
+from scanfold.schemas import HOST_RESULT, HOST_SCANNER
+from scanfold.sources.reports import REJECT_REASON
 
 HOST_FINDING_COLS = ("report_id", "pos1", "pos2", "pos3", "run_id", "scanner", "scan_time",
                      "asset", "url_or_port", "finding_name", "severity", "cvss", "cve", "cwe",
@@ -18,8 +19,14 @@ def host_results(hdocs: DataFrame) -> DataFrame:
     Results nested inside other results are not listed: the schema reads the
     fixed path only.
     """
-    return hdocs.select("report_id", "run_id", "file_path", "scan_time",
-                        F.posexplode("results").alias("result_pos", "r"))
+    carry = [REJECT_REASON] if REJECT_REASON in hdocs.columns else []
+    results = F.col("results")
+    if carry:
+        # An unusable file passes as one row with a null result.
+        results = F.when(F.col(REJECT_REASON).isNotNull(),
+                         F.array(F.lit(None).cast(HOST_RESULT))).otherwise(results)
+    return hdocs.select("report_id", "run_id", "file_path", "scan_time", *carry,
+                        F.posexplode(results).alias("result_pos", "r"))
 
 
 def has_host_and_nvt() -> Column:
@@ -51,7 +58,17 @@ def host_findings(results: DataFrame) -> DataFrame:
     nvt = r["nvt"]
     sol = F.when(nvt["solution"].isNotNull(), F.coalesce(nvt["solution"]["_VALUE"], F.lit(""))) \
         .otherwise(r["solution"]["_VALUE"])
-    kept = results.filter(has_host_and_nvt() & ~bad_severity())
+    usable = has_host_and_nvt() & ~bad_severity()
+    if REJECT_REASON in results.columns:
+        # Keep rejects too, with their reason, so they travel with the findings.
+        reason = F.coalesce(F.col(REJECT_REASON),
+                            F.when(has_host_and_nvt() & bad_severity(), F.lit("invalid_severity")))
+        kept = results.withColumn(REJECT_REASON, reason) \
+            .filter(usable | F.col(REJECT_REASON).isNotNull())
+        carry = [REJECT_REASON]
+    else:
+        kept = results.filter(usable)
+        carry = []
     return kept.select(
         F.lit(1).alias("src"), "file_path", "report_id",
         F.col("result_pos").alias("pos1"), F.lit(-1).alias("pos2"), F.lit(-1).alias("pos3"),
@@ -66,4 +83,5 @@ def host_findings(results: DataFrame) -> DataFrame:
         ref_ids("cwe").alias("cwe"),
         empty_to_null(F.substring(r["description"], 1, 800)).alias("description"),
         empty_to_null(F.substring(sol, 1, 500)).alias("evidence_solution"),
+        *carry,
     )

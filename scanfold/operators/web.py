@@ -7,7 +7,8 @@ and the file path define input order for every later "first" and tie.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from scanfold.functions import clean_text, cwe_label, empty_to_null, evidence_text, web_severity
-from scanfold.schemas import WEB_SCANNER
+from scanfold.schemas import WEB_ALERT, WEB_SCANNER, WEB_SITE
+from scanfold.sources.reports import REJECT_REASON
 
 # Instances kept per alert when flattening.
 DEFAULT_INSTANCE_CAP = 10
@@ -36,13 +37,28 @@ def report_shape(docs: DataFrame) -> DataFrame:
                        instances.cast("int").alias("instance_count"))
 
 
+def _carry(df: DataFrame) -> list:
+    """The reject reason column, when the input carries one."""
+    return [REJECT_REASON] if REJECT_REASON in df.columns else []
+
+
 def web_alerts(docs: DataFrame) -> DataFrame:
-    """One row per site and alert: file columns, pos1, pos2, ``site_name``, ``alert``."""
-    sites = docs.select("report_id", "run_id", "file_path",
-                        F.posexplode("doc.site").alias("pos1", "site"))
-    return sites.select("report_id", "run_id", "file_path", "pos1",
+    """One row per site and alert: file columns, pos1, pos2, ``site_name``, ``alert``.
+
+    When ``docs`` carries ``_reason``, an unusable file passes as one row
+    with a null site and alert, so its reject travels with the findings.
+    """
+    carry = _carry(docs)
+    site_arr, alert_arr = F.col("doc.site"), F.col("site")["alerts"]
+    if carry:
+        bad = F.col(REJECT_REASON).isNotNull()
+        site_arr = F.when(bad, F.array(F.lit(None).cast(WEB_SITE))).otherwise(site_arr)
+        alert_arr = F.when(bad, F.array(F.lit(None).cast(WEB_ALERT))).otherwise(alert_arr)
+    sites = docs.select("report_id", "run_id", "file_path", *carry,
+                        F.posexplode(site_arr).alias("pos1", "site"))
+    return sites.select("report_id", "run_id", "file_path", *carry, "pos1",
                         F.col("site")["@name"].alias("site_name"),
-                        F.posexplode(F.col("site")["alerts"]).alias("pos2", "alert"))
+                        F.posexplode(alert_arr).alias("pos2", "alert"))
 
 
 def _asset(site_name: Column) -> Column:
@@ -57,9 +73,10 @@ def web_findings(docs: DataFrame, n: int = DEFAULT_INSTANCE_CAP) -> DataFrame:
     Keeps ``file_path`` and ``src`` = 0 for ordering.
     """
     alerts = web_alerts(docs)
+    carry = _carry(alerts)
     a = F.col("alert")
     rows = alerts.select(
-        "report_id", "run_id", "file_path", "pos1", "pos2", "site_name", "alert",
+        "report_id", "run_id", "file_path", *carry, "pos1", "pos2", "site_name", "alert",
         F.posexplode_outer(F.slice(a["instances"], 1, n)).alias("pos3", "inst"))
     asset = _asset(F.col("site_name"))
     inst = F.col("inst")
@@ -79,6 +96,7 @@ def web_findings(docs: DataFrame, n: int = DEFAULT_INSTANCE_CAP) -> DataFrame:
         empty_to_null(F.when(has_inst, evidence_text(inst["method"], inst["param"], inst["evidence"])))
         .alias("evidence"),
         clean_text(a["solution"], 300).alias("solution"),
+        *carry,
     )
 
 

@@ -5,6 +5,7 @@ Jobs that store a table write it under the session's checkpoint directory
 (``scanfold.plans.workspace``) and return what was written, read back.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from scanfold.functions import canonical_severity as canonical_severity_col
@@ -33,9 +34,9 @@ from scanfold.plans import stages
 from scanfold.plans.stages import Sources, rank_order
 from scanfold.plans.verdict_store import read_verdict_state, record_verdict_batch
 from scanfold.plans.workspace import work_dir
-from scanfold.schemas import ORDER_COLS, ROW_KEY
+from scanfold.schemas import ORDER_COLS, ROW_KEY, WEB_SCANNER
 from scanfold.sources import csv_exchange
-from scanfold.sources.reports import as_of_col, host_documents, web_documents
+from scanfold.sources.reports import REJECT_REASON, as_of_col, host_documents, web_documents
 
 KEY = list(ROW_KEY)
 WEB_KEY = ["report_id", "pos1", "pos2", "pos3"]
@@ -190,26 +191,62 @@ ENRICHED_STORE_COLS = (*stages.ENRICHED_COLS, "src", "file_path", "cve", "cvss",
                        "description", "mapping_method", "reason")
 
 
+def _read_or_empty(spark, path: str, schema) -> DataFrame:
+    """A stored folder, or an empty table when the write produced none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def process_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole job: reports -> ranked enriched findings, with stored outputs.
 
-    Writes the quarantine table, the enriched table partitioned by run_id and
-    the stage counts (observed during the enriched write, so the reports are
-    parsed once), then ranks the stored table.
+    Each report is parsed once. Unusable files and results travel with the
+    findings as reject rows (each its own dedup key) and one write stores
+    both, partitioned by ``kind`` and ``run_id``: ``ingest/kind=finding`` is
+    the enriched table partitioned by run_id, ``ingest/kind=reject`` the
+    quarantine. Stage counts, which leave rejects out, are observed during
+    that write. The stored findings are then ranked.
     """
     src = Sources(spark, base_dir)
     out = work_dir(spark, "process_reports")
-    _write_read(stages.rejected_inputs(src.web_files(), src.host_files()), f"{out}/rejected_inputs")
-    merged, obs = _observed_stages(src)
+    obs = {k: Observation(k) for k in ("web_rows", "web_dedup", "host_rows", "merged")}
+    one = F.count_if(F.col(REJECT_REASON).isNull()).alias("n")
+    web = stages.web_rows_with_rejects(src.web_files()).observe(obs["web_rows"], one)
+    wd = dedup_web_rows(web).observe(obs["web_dedup"], one)
+    host = stages.host_rows_with_rejects(src.host_files()).observe(obs["host_rows"], one)
+    merged = dedup_merged(union_rows(wd, host)).observe(obs["merged"], one)
     enriched = score(stages.mapped_rows(spark, merged, src.rules()))
-    stored = _write_read(enriched.select(*ENRICHED_STORE_COLS), f"{out}/enriched", partition_by=["run_id"])
+    reason = F.col(REJECT_REASON)
+    kind = F.when(reason.isNull(), F.lit("finding")).otherwise(F.lit("reject"))
+    source = F.when(F.col("scanner") == WEB_SCANNER, F.lit("web")).otherwise(F.lit("host"))
+    both = enriched.select(
+        *ENRICHED_STORE_COLS, kind.alias("kind"), source.alias("reject_source"),
+        F.when(reason == "invalid_severity", F.col("pos1")).alias("reject_pos"),
+        reason.alias("reject_reason"))
+    ingest = f"{out}/ingest"
+    _write_read(both, ingest, partition_by=["kind", "run_id"])
     _stage_counts_df(spark, obs).write.mode("overwrite").parquet(f"{out}/stage_counts")
+    body = both.drop("kind")
+    stored = _read_or_empty(spark, f"{ingest}/kind=finding", body.schema).select(*ENRICHED_STORE_COLS)
     ranked = with_rank(stored, rank_order())
     return ranked.select(*KEY, "run_id", "asset", "url_or_port", "finding_name", "severity", "cwe",
                          "rule_id", "attack_tactic", "attack_technique_id", "attack_confidence",
                          "needs_review", "severity_normalized", "risk_score", "priority", "rank")
 
 
+def stored_quarantine(spark: SparkSession) -> DataFrame:
+    """The quarantine rows stored by this application's ``process_reports``."""
+    path = f"{work_dir(spark, 'process_reports')}/ingest/kind=reject"
+    schema = "reject_source string, report_id bigint, reject_pos int, reject_reason string, run_id string"
+    return _read_or_empty(spark, path, schema).select(
+        F.col("reject_source").alias("source"), "report_id",
+        F.col("reject_pos").cast("int").alias("result_pos"), F.col("reject_reason").alias("reason"))
+
+
 def ingest_web_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store deduplicated web findings; quarantine unparseable web files."""
     src = Sources(spark, base_dir)

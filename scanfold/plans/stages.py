@@ -14,7 +14,8 @@ from scanfold.operators.scoring import score
 from scanfold.operators.web import web_findings
 from scanfold.schemas import ORDER_COLS
 from scanfold.sources.reports import (
-    FILE_COLS, host_documents, parse_host_reports, parse_web_reports, web_documents,
+    FILE_COLS, host_documents, host_documents_with_rejects, parse_host_reports, parse_web_reports,
+    web_documents, web_documents_with_rejects,
 )
 from scanfold.sources.tables import read_table
 
@@ -60,6 +61,16 @@ def web_rows(web_files: DataFrame, n: int = 10) -> DataFrame:
     return web_findings(web_documents(web_files), n)
 
 
+def web_rows_with_rejects(web_files: DataFrame, n: int = 10) -> DataFrame:
+    """Web rows plus one reject row per unusable file (``_reason`` set), from one parse."""
+    return web_findings(web_documents_with_rejects(web_files), n)
+
+
+def host_rows_with_rejects(host_files: DataFrame, as_of=None) -> DataFrame:
+    """Host rows plus reject rows for unusable files and bad scores, from one parse."""
+    return host_findings(host_results(host_documents_with_rejects(host_files, as_of)))
+
+
 def host_rows(host_files: DataFrame, as_of=None) -> DataFrame:
     return host_findings(host_results(host_documents(host_files, as_of)))
 

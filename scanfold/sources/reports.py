@@ -89,3 +89,26 @@ def host_documents(files: DataFrame, as_of=None) -> DataFrame:
     results = F.coalesce(doc["results"]["result"], doc["report"]["results"]["result"])
     return parsed.select(*FILE_COLS, results.alias("results"),
                          report_scan_time(doc, as_of).alias("scan_time"))
+
+
+REJECT_REASON = "_reason"
+
+
+def web_documents_with_rejects(files: DataFrame) -> DataFrame:
+    """Every web file after one parse: ``doc`` for a JSON object, else a null
+    ``doc`` and ``_reason`` = 'invalid_document'."""
+    parsed = parse_web_reports(files.select(*FILE_COLS, "body"))
+    valid = F.col("is_valid")
+    return parsed.select(*FILE_COLS, F.when(valid, F.col("doc")).alias("doc"),
+                         F.when(~valid, F.lit("invalid_document")).alias(REJECT_REASON))
+
+
+def host_documents_with_rejects(files: DataFrame, as_of=None) -> DataFrame:
+    """Every host file after one parse: ``results`` and ``scan_time`` for a
+    well-formed report, else null results and ``_reason`` = 'invalid_document'."""
+    parsed = parse_host_reports(files.select(*FILE_COLS, "body"))
+    doc, valid = F.col("doc"), F.col("is_valid")
+    results = F.coalesce(doc["results"]["result"], doc["report"]["results"]["result"])
+    return parsed.select(*FILE_COLS, F.when(valid, results).alias("results"),
+                         report_scan_time(doc, as_of).alias("scan_time"),
+                         F.when(~valid, F.lit("invalid_document")).alias(REJECT_REASON))

@@ -140,3 +140,22 @@ def test_absent_web_source_and_verdicts(spark, golden_dir, tmp_path):
     assert host_only.count() == full.filter("scanner = 'OpenVAS'").count()
     applied = jobs.apply_verdicts(spark, str(tmp_path))
     assert applied.filter("agent_status <> 'WAITING'").count() == 0
+
+
+def test_process_reports_stores_quarantine_and_counts_in_one_pass(spark, golden_dir, data_dir):
+    """The single write stores the same quarantine and stage counts as the separate jobs."""
+    import os
+
+    from scanfold.plans import jobs
+    from scanfold.plans.workspace import work_dir
+
+    for d in (golden_dir, os.path.join(data_dir, "sf0.001")):
+        ranked = jobs.process_reports(spark, d)
+        assert ranked.count() == jobs.dedup_findings(spark, d).count()
+        got = sorted(tuple(r) for r in jobs.stored_quarantine(spark).collect())
+        want = sorted(tuple(r) for r in jobs.rejected_inputs(spark, d)
+                      .select("source", "report_id", "result_pos", "reason").collect())
+        assert got == want
+        stored = spark.read.parquet(f"{work_dir(spark, 'process_reports')}/stage_counts")
+        assert sorted(tuple(r) for r in stored.collect()) == \
+            sorted(tuple(r) for r in jobs.stage_counts(spark, d).collect())
