@@ -201,6 +201,21 @@ def _read_or_empty(spark, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _store_with_quarantine(spark, rows: DataFrame, out: str, cols, partition_by=()) -> DataFrame:
+    """One write of finding rows and their reject rows: ``out/ingest/kind=finding``
+    holds the findings (partitioned by ``partition_by``), ``kind=reject`` the
+    quarantine. Returns the stored findings."""
+    reason = F.col(REJECT_REASON)
+    both = rows.select(
+        *cols, F.when(reason.isNull(), F.lit("finding")).otherwise(F.lit("reject")).alias("kind"),
+        F.when(F.col("scanner") == WEB_SCANNER, F.lit("web")).otherwise(F.lit("host")).alias("reject_source"),
+        F.when(reason == "invalid_severity", F.col("pos1")).alias("reject_pos"),
+        reason.alias("reject_reason"))
+    ingest = f"{out}/ingest"
+    _write_read(both, ingest, partition_by=["kind", *partition_by])
+    return _read_or_empty(spark, f"{ingest}/kind=finding", both.drop("kind").schema).select(*cols)
+
+
 def process_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole job: reports -> ranked enriched findings, with stored outputs.
 
@@ -220,53 +235,40 @@ def process_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     host = stages.host_rows_with_rejects(src.host_files()).observe(obs["host_rows"], one)
     merged = dedup_merged(union_rows(wd, host)).observe(obs["merged"], one)
     enriched = score(stages.mapped_rows(spark, merged, src.rules()))
-    reason = F.col(REJECT_REASON)
-    kind = F.when(reason.isNull(), F.lit("finding")).otherwise(F.lit("reject"))
-    source = F.when(F.col("scanner") == WEB_SCANNER, F.lit("web")).otherwise(F.lit("host"))
-    both = enriched.select(
-        *ENRICHED_STORE_COLS, kind.alias("kind"), source.alias("reject_source"),
-        F.when(reason == "invalid_severity", F.col("pos1")).alias("reject_pos"),
-        reason.alias("reject_reason"))
-    ingest = f"{out}/ingest"
-    _write_read(both, ingest, partition_by=["kind", "run_id"])
+    stored = _store_with_quarantine(spark, enriched, out, ENRICHED_STORE_COLS, partition_by=["run_id"])
     _stage_counts_df(spark, obs).write.mode("overwrite").parquet(f"{out}/stage_counts")
-    body = both.drop("kind")
-    stored = _read_or_empty(spark, f"{ingest}/kind=finding", body.schema).select(*ENRICHED_STORE_COLS)
     ranked = with_rank(stored, rank_order())
     return ranked.select(*KEY, "run_id", "asset", "url_or_port", "finding_name", "severity", "cwe",
                          "rule_id", "attack_tactic", "attack_technique_id", "attack_confidence",
                          "needs_review", "severity_normalized", "risk_score", "priority", "rank")
 
 
-def stored_quarantine(spark: SparkSession) -> DataFrame:
-    """The quarantine rows stored by this application's ``process_reports``."""
-    path = f"{work_dir(spark, 'process_reports')}/ingest/kind=reject"
-    schema = "reject_source string, report_id bigint, reject_pos int, reject_reason string, run_id string"
+def stored_quarantine(spark: SparkSession, job: str = "process_reports") -> DataFrame:
+    """The quarantine rows stored by this application's run of ``job``."""
+    path = f"{work_dir(spark, job)}/ingest/kind=reject"
+    schema = "reject_source string, report_id bigint, reject_pos int, reject_reason string"
     return _read_or_empty(spark, path, schema).select(
         F.col("reject_source").alias("source"), "report_id",
         F.col("reject_pos").cast("int").alias("result_pos"), F.col("reject_reason").alias("reason"))
 
 
 def ingest_web_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store deduplicated web findings; quarantine unparseable web files."""
+    """Store deduplicated web findings and quarantine unparseable files, in one parse."""
     src = Sources(spark, base_dir)
     out = work_dir(spark, "ingest_web_reports")
-    rej = stages.rejected_inputs(src.web_files(), src.host_files().limit(0))
-    _write_read(rej, f"{out}/rejected_inputs")
-    rows = dedup_web_rows(_web(src)).select("scanner", *[c for c in WEB_FINDING_COLS if c != "scanner"])
-    return _write_read(rows, f"{out}/web_findings").select(
+    rows = dedup_web_rows(stages.web_rows_with_rejects(src.web_files()))
+    cols = ["scanner", *[c for c in WEB_FINDING_COLS if c != "scanner"]]
+    return _store_with_quarantine(spark, rows, out, cols).select(
         *KEY, "run_id", "asset", "url_or_port", "finding_name", "severity", "cwe", "plugin_id",
         "description", "evidence", "solution")
 
 
 def ingest_host_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store host findings; quarantine malformed files and bad scores."""
+    """Store host findings and quarantine malformed files and bad scores, in one parse."""
     src = Sources(spark, base_dir)
     out = work_dir(spark, "ingest_host_reports")
-    rej = stages.rejected_inputs(src.web_files().limit(0), src.host_files())
-    _write_read(rej, f"{out}/rejected_inputs")
-    rows = _host(src).select(*HOST_FINDING_COLS)
-    return _write_read(rows, f"{out}/host_findings").select(
+    rows = stages.host_rows_with_rejects(src.host_files())
+    return _store_with_quarantine(spark, rows, out, HOST_FINDING_COLS).select(
         *KEY, "run_id", "scan_time", "asset", "url_or_port", "finding_name", "severity", "cvss",
         "cve", "cwe")
 

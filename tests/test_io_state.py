@@ -159,3 +159,18 @@ def test_process_reports_stores_quarantine_and_counts_in_one_pass(spark, golden_
         stored = spark.read.parquet(f"{work_dir(spark, 'process_reports')}/stage_counts")
         assert sorted(tuple(r) for r in stored.collect()) == \
             sorted(tuple(r) for r in jobs.stage_counts(spark, d).collect())
+
+
+def test_ingest_jobs_store_quarantine_in_one_pass(spark, golden_dir):
+    """Each ingest job's single write holds its source's share of the quarantine."""
+    from pyspark.sql import functions as F
+
+    from scanfold.plans import jobs
+
+    for job, source in (("ingest_web_reports", "web"), ("ingest_host_reports", "host")):
+        getattr(jobs, job)(spark, golden_dir).count()
+        got = sorted(tuple(r) for r in jobs.stored_quarantine(spark, job).collect())
+        want = sorted(tuple(r) for r in jobs.rejected_inputs(spark, golden_dir)
+                      .filter(F.col("source") == source)
+                      .select("source", "report_id", "result_pos", "reason").collect())
+        assert got == want
