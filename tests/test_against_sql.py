@@ -74,3 +74,12 @@ def test_job_equals_statement(spark, sf_dir, duck, job):
     got, want = _rows(df.collect()), _rows(rel.fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_every_statement_binds(duck):
+    """Each .sql file beside the jobs, included ones too, is valid SQL over the tables."""
+    from scanfold.plans.statements import names
+
+    assert set(PAIRS.values()) <= set(names())
+    for name in names():
+        assert duck.sql(statement(name)).columns
