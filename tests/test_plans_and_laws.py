@@ -136,3 +136,28 @@ def test_summaries_equal_their_parts(spark, data_dir):
                                              "unmapped": (None, cov["unmapped"], round(cov["unmapped_pct"], 9))}
     assert _section(mapping, "bands") == {r["band"]: (None, r["rows"], None)
                                           for r in jobs.confidence_bands(spark, sf).collect()}
+
+
+def test_processing_jobs_parse_each_report_once(spark, golden_dir, monkeypatch):
+    """The one stored write of each processing job parses each source once."""
+    import contextlib
+    import io
+    import re
+
+    seen = []
+    write = jobs._write_read
+
+    def spy(df, path, partition_by=None, fmt="parquet"):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        text = buf.getvalue()
+        seen.append((len(re.findall(r"from_json\(", text)), len(re.findall(r"from_xml\(", text))))
+        return write(df, path, partition_by, fmt)
+
+    monkeypatch.setattr(jobs, "_write_read", spy)
+    for job, parses in ((jobs.process_reports, (1, 1)), (jobs.ingest_web_reports, (1, 0)),
+                        (jobs.ingest_host_reports, (0, 1))):
+        seen.clear()
+        job(spark, golden_dir)
+        assert seen == [parses], job.__name__
