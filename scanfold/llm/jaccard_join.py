@@ -31,7 +31,7 @@ from scanfold.llm.storage import stored
 
 PERCENT = 75
 ORDERS = 3
-LEADERS = 16
+LEADERS = 48
 CREW = 8
 POSTINGS_PER_RANGE = 1 << 21
 _CLASS = "set_id long, n int, tokens array<long>, smallest array<long>, prefixes array<array<long>>, indexed int"
@@ -160,16 +160,18 @@ def leader_pairs(classes: DataFrame) -> DataFrame:
 
 def prefix_pairs(classes: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in different components that share a prefix shingle under every order."""
-    own = classes.select("set_id", "n", "prefixes", "indexed").join(joined, F.col("set_id") == F.col("id"), "left")
-    rows = (own.select("set_id", "n", "indexed", F.coalesce("component", "set_id").alias("c"), F.posexplode("prefixes").alias("k", "prefix"))
-               .select("set_id", "n", "c", "k", "indexed", F.posexplode("prefix").alias("at", "token"))
-               .withColumn("early", F.col("at") < F.col("indexed")).drop("at", "indexed"))
+    own = classes.select("set_id", "n", "prefixes", "indexed", F.size("tokens").alias("shared")).join(joined, F.col("set_id") == F.col("id"), "left")
+    rows = (own.select("set_id", "n", "shared", "indexed", F.coalesce("component", "set_id").alias("c"), F.posexplode("prefixes").alias("k", "prefix"))
+               .select("set_id", "n", "shared", "c", "k", "indexed", F.posexplode("prefix").alias("at", "token"))
+               .withColumn("early", F.col("at") < F.col("indexed")).drop("indexed"))
     main = (rows.groupBy("k", "token", "c").agg(F.count("*").alias("m"), F.max("early").alias("early")).groupBy("k", "token")
                 .agg(F.max(F.struct("m", "c"))["c"].alias("main"), F.count("*").alias("parts"), F.max("early").alias("any"))
                 .filter("parts > 1 and any").select("k", "token", "main"))
     rows = stored(rows.join(main, ["k", "token"]), "prefixes")
-    small = rows.filter("early").select("k", "token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "c", "main")])
-    similar_size = (F.struct("n_b", "set_id_b") < F.struct("n", "set_id")) & (100 * F.col("n_b") >= percent * F.col("n"))
+    small = rows.filter("early").select("k", "token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "shared", "c", "main", "at")])
+    # Before and after a common shingle, no more can be common than the side with fewer shingles there has.
+    most = F.least("at", "at_b") + F.least(F.col("shared") - F.col("at"), F.col("shared_b") - F.col("at_b"))
+    similar_size = (F.struct("n_b", "set_id_b") < F.struct("n", "set_id")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_b")))
     # Of two classes in different components, one is outside the shingle's main component.
     outside = small.filter("c_b != main_b").join(rows, ["k", "token"]).filter(similar_size & (F.col("c") != F.col("c_b")))
     inside = small.filter("c_b = main_b").join(rows.filter("c != main"), ["k", "token"]).filter(similar_size)
