@@ -31,7 +31,7 @@ from scanfold.llm.storage import stored
 
 PERCENT = 75
 ORDERS = 3
-LEADERS = 48
+LEADERS = 12
 CREW = 8
 POSTINGS_PER_RANGE = 1 << 21
 _CLASS = "set_id long, n int, tokens array<long>, smallest array<long>, prefixes array<array<long>>, indexed int"
@@ -192,9 +192,9 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     ranges = max(64, -(-total // POSTINGS_PER_RANGE))
     classes = stored(candidate_classes(shared_shingles(postings(docs, text, ranges), ranges), percent), "candidate_classes")
-    quick = stored(verified(leader_pairs(classes), classes, percent), "leader_links")
-    more = verified(stored(prefix_pairs(classes, components(quick), percent), "prefix_pairs"), classes, percent)
-    joined = components(quick.unionByName(more))
+    links = stored(verified(leader_pairs(classes), classes, percent), "leader_links")
+    pairs = stored(prefix_pairs(classes, components(links), percent), "prefix_pairs")
+    joined = components(links.unionByName(verified(pairs, classes, percent)))
 
     placed = sets.join(joined, F.col("set_id") == F.col("id"), "left").withColumn("c", F.coalesce("component", "set_id"))
     smallest = placed.filter("c is not null").groupBy("c").agg(F.min("key").alias("least"))

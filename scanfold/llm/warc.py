@@ -158,7 +158,9 @@ class WarcReader(DataSourceReader):
                 found = set(json.loads(file.read()))
         return [Archive(f"{self.folder}/{name}") for name in sorted(found) if name.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: Archive) -> Iterator[tuple]:
+    def read(self, partition: Archive | None) -> Iterator[tuple]:
+        if partition is None:  # Spark reads a source without partitions once
+            return
         system, path = located(partition.uri)
         with system.open_input_file(path) as file:
             yield from records(io.BufferedReader(file, 1 << 20), lambda row: all(row[c] in v for c, v in self.wanted.items()), self.payloads)
