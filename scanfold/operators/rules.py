@@ -26,7 +26,9 @@ NO_MATCH_REASON = "No matching rule found"
 REVIEW_BELOW = 0.7
 # Upper bound on rules compiled into one expression; beyond it the plan
 # would grow too large to generate code for.
-MAX_RULES = 5000
+BLOCK_RULES = 200
+# Spark's cast also takes type suffixes, as in 0.9f.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # Case-insensitive with Unicode case folding, Unicode classes, and only LF
 # as a line terminator (so "." also matches CR), as in the source dialect.
@@ -47,7 +49,7 @@ def rule_table(rules: DataFrame) -> DataFrame:
         F.nullif(strip_ws(F.col("technique_id")), F.lit("")).alias("technique_id"),
         F.nullif(strip_ws(F.col("technique_name")), F.lit("")).alias("technique_name"),
         F.coalesce(strip_ws(F.col("reason")), F.lit(DEFAULT_REASON)).alias("reason"),
-        F.coalesce(conf.try_cast("double"), F.lit(DEFAULT_CONFIDENCE)).alias("confidence"),
+        F.coalesce(F.when(conf.rlike(_NUMBER), conf).try_cast("double"), F.lit(DEFAULT_CONFIDENCE)).alias("confidence"),
         F.lower("match_type").isin(*KNOWN_TYPES).alias("known"),
     )
 
@@ -200,10 +202,10 @@ class RuleSet:
         return F.filter(arr, lambda x: x.isNotNull())
 
     # -- first match ---------------------------------------------------------
-    def winner(self, per_id: bool = False) -> Column:
-        """Struct of the first matching rule's id and labels; null if none."""
+    def winner(self, rules, per_id: bool = False) -> Column:
+        """Struct of the id and labels of the first of ``rules`` that matches; null if none."""
         expr = None
-        for r in self.rules:
+        for r in rules:
             if not r.known:
                 continue
             m = self.match(r, per_id)
@@ -235,17 +237,18 @@ class RuleSet:
             "reason": F.when(hit, w["reason"]).otherwise(F.lit(NO_MATCH_REASON)),
             "needs_review": conf < REVIEW_BELOW,
         }
-        # Two projections: the winning rule once per row, then its labels.
+        # One projection for each block of rules, where earlier blocks win, then the labels.
         kept = [F.col(c) for c in df.columns if c not in added]
-        return (df.select(*kept, self.winner(per_id).alias("_rule"))
-                .select(*kept, *[e.alias(n) for n, e in added.items()]))
+        matched = df.select(*kept, self.winner(self.rules[:BLOCK_RULES], per_id).alias("_rule"))
+        for at in range(BLOCK_RULES, len(self.rules), BLOCK_RULES):
+            block = self.winner(self.rules[at:at + BLOCK_RULES], per_id)
+            matched = matched.select(*kept, F.coalesce("_rule", block).alias("_rule"))
+        return (matched.select(*kept, *[e.alias(n) for n, e in added.items()]))
 
 
 def compile_rules(spark: SparkSession, rules: DataFrame) -> RuleSet:
-    """Normalize, size-check and compile a raw rule table."""
-    rows = rule_table(rules).orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+    """Normalize and compile a raw rule table, a configuration written by hand."""
+    rows = rule_table(rules).orderBy("rule_id").collect()
     return RuleSet(spark, [Rule(**{k: row[k] for k in RULE_COLS}) for row in rows])
 
 
@@ -260,7 +263,7 @@ def rule_shadowing(findings: DataFrame, rs: RuleSet) -> DataFrame:
     hits = findings.select(F.posexplode(rs.matched_ids(rs.rules)).alias("pos", "rule_id"))
     counts = hits.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matches"),
                                          F.count_if(F.col("pos") == 0).alias("wins"))
-    # Both sides hold at most one row per rule (bounded by MAX_RULES).
+    # Both sides hold at most one row per rule .
     catalogue = findings.sparkSession.createDataFrame(
         [(r.rule_id, r.match_type) for r in rs.rules], "rule_id int, match_type string")
     return (catalogue.join(F.broadcast(counts), "rule_id", "left")

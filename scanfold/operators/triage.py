@@ -134,10 +134,11 @@ def report_order() -> list:
 
 
 def verdict_conflicts(verdicts: DataFrame) -> DataFrame:
-    """Finding keys whose valid verdicts at one ``checked_at`` disagree on the status.
+    """Finding keys whose valid verdicts at their latest ``checked_at`` disagree on the status.
 
-    For such a key and time the latest verdict is decided by ``verdict_id``
-    alone; ``kept_status`` is what that rule keeps. Exact copies count once.
+    For such a key the latest verdict is decided by ``verdict_id`` alone;
+    ``kept_status`` is what that rule keeps. Conflicts that a later check has
+    settled are not listed. Exact copies count once.
     Every aggregate is partial, so a key with many verdicts is folded on the
     map side.
     """
@@ -149,4 +150,6 @@ def verdict_conflicts(verdicts: DataFrame) -> DataFrame:
                  F.count_distinct("status").alias("statuses"),
                  F.max("verdict_id").alias("kept_verdict_id"),
                  F.max_by("status", "verdict_id").alias("kept_status"))
-            .filter(F.col("statuses") > 1))
+            .groupBy(*VERDICT_KEY)
+            .agg(F.max(F.struct("checked_at", "verdicts", "statuses", "kept_verdict_id", "kept_status")).alias("last"))
+            .select(*VERDICT_KEY, "last.*").filter(F.col("statuses") > 1))

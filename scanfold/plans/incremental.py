@@ -10,6 +10,7 @@ the next pass recomputes those runs and overwrites the same partitions, so
 restarting never duplicates rows.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scanfold.operators.ranking import with_rank
@@ -30,7 +31,9 @@ def _signatures(web_files: DataFrame, host_files: DataFrame) -> DataFrame:
 def _recorded(spark: SparkSession, log_dir: str) -> DataFrame:
     try:
         return spark.read.parquet(log_dir).select("run_id", "n_files", "last_received", "id_sum")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

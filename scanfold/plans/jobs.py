@@ -81,8 +81,13 @@ def _enriched(spark, src: Sources) -> DataFrame:
     return score(_mapped(spark, src))
 
 
+def _needed(df: DataFrame, *columns: str) -> DataFrame:
+    """Input order and ``columns`` alone, so that ranking moves and stores narrow rows."""
+    return df.select(*dict.fromkeys([*KEY, *ORDER_COLS, *columns]))
+
+
 def _ranked(spark, src: Sources) -> DataFrame:
-    return with_rank(_enriched(spark, src), rank_order())
+    return with_rank(_needed(_enriched(spark, src), "priority", "risk_score"), rank_order())
 
 
 def _input_first():
@@ -237,10 +242,9 @@ def process_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     enriched = score(stages.mapped_rows(spark, merged, src.rules()))
     stored = _store_with_quarantine(spark, enriched, out, ENRICHED_STORE_COLS, partition_by=["run_id"])
     _stage_counts_df(spark, obs).write.mode("overwrite").parquet(f"{out}/stage_counts")
-    ranked = with_rank(stored, rank_order())
-    return ranked.select(*KEY, "run_id", "asset", "url_or_port", "finding_name", "severity", "cwe",
-                         "rule_id", "attack_tactic", "attack_technique_id", "attack_confidence",
-                         "needs_review", "severity_normalized", "risk_score", "priority", "rank")
+    shown = ["run_id", "asset", "url_or_port", "finding_name", "severity", "cwe", "rule_id", "attack_tactic",
+             "attack_technique_id", "attack_confidence", "needs_review", "severity_normalized", "risk_score", "priority"]
+    return with_rank(_needed(stored, *shown), rank_order()).select(*KEY, *shown, "rank")
 
 
 def stored_quarantine(spark: SparkSession, job: str = "process_reports") -> DataFrame:
@@ -286,7 +290,8 @@ def map_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = src.rules()
     if rules.isEmpty():
         raise ValueError("the rule table is empty")
-    merged = _merged(src)
+    # Stored first, so that the check doesn't parse all reports once more.
+    merged = _write_read(_merged(src), work_dir(spark, "findings_to_map"))
     if merged.isEmpty():
         raise ValueError("there are no merged findings to map")
     mapped = stages.mapped_rows(spark, merged, rules).select(
@@ -590,8 +595,8 @@ def host_parse_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mapping_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    mapped = _mapped(spark, Sources(spark, base_dir)).checkpoint(eager=True) \
-        if spark.sparkContext.getCheckpointDir() else _mapped(spark, Sources(spark, base_dir))
+    mapped = _write_read(_needed(_mapped(spark, Sources(spark, base_dir)), "attack_tactic", "attack_technique_id", "attack_confidence"),
+                         work_dir(spark, "mapping_summary"))
     cov = S.mapping_coverage(mapped).select(F.inline(F.array(
         F.struct(F.lit("mapped").alias("label"), F.col("mapped").alias("rows"), F.col("mapped_pct").alias("pct")),
         F.struct(F.lit("unmapped").alias("label"), F.col("unmapped").alias("rows"),
@@ -699,7 +704,8 @@ def report_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _report_ranked(spark, src):
-    rep = report_table_of(_applied(spark, src))
+    rep = _needed(report_table_of(_applied(spark, src)), "finding_name", "asset", "url_or_port", "priority", "risk_score",
+                  "attack_technique_id", "agent_status", "highlight", "is_verified")
     return with_rank(rep, [*report_sort_order(), *[F.col(c) for c in ORDER_COLS]])
 
 
@@ -713,12 +719,13 @@ def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rep = _report_ranked(spark, Sources(spark, base_dir)).select(
         *KEY, "finding_name", "asset", "url_or_port", "priority", "risk_score", "attack_technique_id",
         "agent_status", "highlight", "is_verified", "rank")
-    return _write_read(rep.orderBy("rank"), work_dir(spark, "export_report"))
+    # Ranked partitions are in report order already.
+    return _write_read(rep, work_dir(spark, "export_report"))
 
 
 def urgent_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     e = _enriched(spark, Sources(spark, base_dir)).filter(F.col("priority").isin("P1", "P2"))
-    ranked = with_rank(e, rank_order())
+    ranked = with_rank(_needed(e, "priority", "risk_score", "attack_technique_id", "finding_name", "reason"), rank_order())
     return ranked.select(*KEY, "rank", "priority", "risk_score",
                          F.col("attack_technique_id").alias("technique"),
                          F.substring("finding_name", 1, 60).alias("name_short"),

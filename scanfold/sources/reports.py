@@ -28,21 +28,6 @@ def as_of_col(as_of=None) -> Column:
     return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give parsing at least one task per core.
-
-    Parsing runs in the scan's tasks, one file per row; a table landed as a
-    few large row groups would be parsed by a few tasks. When the scan has
-    fewer splits than the session has cores, files are hash-partitioned by
-    ``report_id`` first. A large table already has enough splits and is
-    left as it is.
-    """
-    target = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= target:
-        return files
-    return files.repartition(target, "report_id")
-
-
 def _parse_once(files: DataFrame, doc: Column, extra_valid=None) -> DataFrame:
     """Add ``doc`` and ``is_valid``, parsing each body exactly once.
 
@@ -51,7 +36,7 @@ def _parse_once(files: DataFrame, doc: Column, extra_valid=None) -> DataFrame:
     projections nor pushes filters below it, so uses of ``doc`` downstream
     never repeat the parse.
     """
-    parsed = spread_files(files).select(
+    parsed = files.select(
         *files.columns, F.inline(F.array(F.struct(doc.alias("doc"), F.col("body").alias("_body")))))
     valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     if extra_valid is not None:
@@ -78,8 +63,12 @@ def web_documents(files: DataFrame) -> DataFrame:
 
 def report_scan_time(doc: Column, as_of=None) -> Column:
     """First ``scan_start`` of a host report as a UTC timestamp, else ``as_of``."""
-    text = F.coalesce(doc["scan_start"], doc["report"]["scan_start"])
-    return F.coalesce(F.trim(text).try_cast("timestamp"), as_of_col(as_of))
+    text = F.trim(F.coalesce(doc["scan_start"], doc["report"]["scan_start"]))
+    # Text without a zone is UTC, whatever the session's zone.
+    zoned = (F.when(text.rlike(r":\d\d.*(Z|[+-]\d\d(:?\d\d)?)$"), text)
+             .when(text.contains(":"), F.concat(text, F.lit("Z")))
+             .otherwise(F.concat(text, F.lit("T00:00:00Z"))))
+    return F.coalesce(zoned.try_cast("timestamp"), as_of_col(as_of))
 
 
 def host_documents(files: DataFrame, as_of=None) -> DataFrame:

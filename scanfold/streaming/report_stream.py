@@ -13,6 +13,7 @@ batches' candidates, so the merged table -- deduplication over the stored
 candidates -- equals the batch result over all files, late files included.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scanfold.operators.dedup import dedup_findings, dedup_web, union_findings
@@ -65,7 +66,9 @@ def start(spark: SparkSession, web_landing: str, host_landing: str, out_dir: str
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path).drop("batch_id")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
