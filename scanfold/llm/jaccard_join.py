@@ -33,8 +33,10 @@ PERCENT = 75
 ORDERS = 3
 LEADERS = 12
 CREW = 8
+SKETCH_WORDS = 16
+RECENT = 8
 POSTINGS_PER_RANGE = 1 << 21
-_CLASS = "set_id long, n int, tokens array<long>, smallest array<long>, prefixes array<array<long>>, indexed int"
+_CLASS = "set_id long, n int, tokens array<long>, smallest array<long>, prefixes array<array<long>>, indexed int, sketch array<long>"
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -42,6 +44,15 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 64 * ``SKETCH_WORDS`` slots, whether an odd number of the shingles falls into it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    slots = mix(shingles) % np.uint64(64 * SKETCH_WORDS)
+    return np.packbits(np.bincount(slots.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1).view(np.int64)
+
+
 def document_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``key, n_shingles, set_id`` of every document; without words the set id is null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,10 +140,11 @@ def candidate_classes(shared: DataFrame, percent: int) -> DataFrame:
                           "smallest": [int(t[s.argmin()]) for s in scrambled[:LEADERS]],
                           "prefixes": [t[np.lexsort((s, r))[:length]].view(np.int64).tolist() for s in scrambled[:ORDERS]],
                           # Of two similar classes the smaller has a common shingle even earlier.
-                          "indexed": (b - a) - -(-2 * percent * n // (100 + percent)) + 1})
+                          "indexed": (b - a) - -(-2 * percent * n // (100 + percent)) + 1,
+                          "sketch": parity_sketch(t).tolist()})
         longs = pa.list_(pa.int64())
         return pa.Table.from_pylist(found, pa.schema([("set_id", pa.int64()), ("n", pa.int32()), ("tokens", longs), ("smallest", longs), ("prefixes", pa.list_(longs)),
-                                                      ("indexed", pa.int32())]))
+                                                      ("indexed", pa.int32()), ("sketch", longs)]))
 
     return shared.groupBy("bucket").applyInArrow(run, _CLASS)
 
@@ -162,16 +174,21 @@ def prefix_pairs(classes: DataFrame, joined: DataFrame, percent: int) -> DataFra
     """Pairs of classes in different components that share a prefix shingle under every order."""
     own = classes.select("set_id", "n", "prefixes", "indexed", F.size("tokens").alias("shared")).join(joined, F.col("set_id") == F.col("id"), "left")
     rows = (own.select("set_id", "n", "shared", "indexed", F.coalesce("component", "set_id").alias("c"), F.posexplode("prefixes").alias("k", "prefix"))
-               .select("set_id", "n", "shared", "c", "k", "indexed", F.posexplode("prefix").alias("at", "token"))
+               .select("set_id", "n", "shared", "c", "k", "indexed", "prefix", F.posexplode("prefix").alias("at", "token"))
+               .withColumn("recent", F.slice("prefix", F.greatest(F.col("at") - RECENT, F.lit(0)) + 1, F.least("at", F.lit(RECENT)))).drop("prefix")
                .withColumn("early", F.col("at") < F.col("indexed")).drop("indexed"))
     main = (rows.groupBy("k", "token", "c").agg(F.count("*").alias("m"), F.max("early").alias("early")).groupBy("k", "token")
                 .agg(F.max(F.struct("m", "c"))["c"].alias("main"), F.count("*").alias("parts"), F.max("early").alias("any"))
                 .filter("parts > 1 and any").select("k", "token", "main"))
-    rows = stored(rows.join(main, ["k", "token"]), "prefixes")
-    small = rows.filter("early").select("k", "token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "shared", "c", "main", "at")])
+    rows = stored(rows.join(main, ["k", "token"]).join(classes.select("set_id", "sketch"), "set_id"), "prefixes")
+    small = rows.filter("early").select("k", "token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "shared", "c", "main", "at", "recent", "sketch")])
     # Before and after a common shingle, no more can be common than the side with fewer shingles there has.
     most = F.least("at", "at_b") + F.least(F.col("shared") - F.col("at"), F.col("shared_b") - F.col("at_b"))
-    similar_size = (F.struct("n_b", "set_id_b") < F.struct("n", "set_id")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_b")))
+    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
+    enough = lambda common: (100 + percent) * common >= percent * (F.col("n") + F.col("n_b"))
+    similar_size = ((F.struct("n_b", "set_id_b") < F.struct("n", "set_id")) & enough(most)
+                    & enough((F.col("shared") + F.col("shared_b") - apart) / 2)
+                    & ~F.arrays_overlap("recent", "recent_b"))  # the first common shingle of a pair is enough, and has none before it
     # Of two classes in different components, one is outside the shingle's main component.
     outside = small.filter("c_b != main_b").join(rows, ["k", "token"]).filter(similar_size & (F.col("c") != F.col("c_b")))
     inside = small.filter("c_b = main_b").join(rows.filter("c != main"), ["k", "token"]).filter(similar_size)
