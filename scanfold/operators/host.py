@@ -14,11 +14,7 @@ HOST_FINDING_COLS = ("report_id", "pos1", "pos2", "pos3", "run_id", "scanner", "
 
 
 def host_results(hdocs: DataFrame) -> DataFrame:
-    """One row per ``result`` child of ``results``, with its 0-based position.
-
-    Results nested inside other results are not listed: the schema reads the
-    fixed path only.
-    """
+    """One row per listed ``result`` of each document, with its 0-based position."""
     carry = [REJECT_REASON] if REJECT_REASON in hdocs.columns else []
     results = F.col("results")
     if carry:
@@ -41,23 +37,22 @@ def bad_severity(sev: Column = None) -> Column:
 
 def host_asset() -> Column:
     """Host element text before its first child, exactly as written."""
-    return F.get(F.col("r")["host"]["_VALUE"], 0)
+    return F.col("r")["host"]["text"]
 
 
 def ref_ids(kind: str) -> Column:
     """Comma-joined non-empty ids of refs typed exactly ``kind``, in document order."""
-    refs = F.col("r")["nvt"]["refs"]["ref"]
+    refs = F.col("r")["nvt"]["refs"]
     picked = F.filter(F.coalesce(refs, F.array()),
-                      lambda x: (x["_type"] == kind) & (F.coalesce(x["_id"], F.lit("")) != ""))
-    return empty_to_null(F.array_join(F.transform(picked, lambda x: x["_id"]), ","))
+                      lambda x: (x["type"] == kind) & (F.coalesce(x["id"], F.lit("")) != ""))
+    return empty_to_null(F.array_join(F.transform(picked, lambda x: x["id"]), ","))
 
 
 def host_findings(results: DataFrame) -> DataFrame:
     """Project valid, non-rejected results into finding rows (``src`` = 1)."""
     r = F.col("r")
     nvt = r["nvt"]
-    sol = F.when(nvt["solution"].isNotNull(), F.coalesce(nvt["solution"]["_VALUE"], F.lit(""))) \
-        .otherwise(r["solution"]["_VALUE"])
+    sol = F.coalesce(nvt["solution"], r["solution"])
     usable = has_host_and_nvt() & ~bad_severity()
     if REJECT_REASON in results.columns:
         # Keep rejects too, with their reason, so they travel with the findings.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from scanfold.functions import canonical_severity as canonical_severity_col
 from scanfold.functions import target_host, target_url
-from scanfold.operators import summaries as S
+from scanfold.operators import history, summaries as S
 from scanfold.operators.dedup import dedup_findings as dedup_merged, dedup_web as dedup_web_rows
 from scanfold.operators.dedup import union_findings as union_rows
 from scanfold.operators.host import HOST_FINDING_COLS, host_asset, host_findings as host_rows_of
@@ -747,3 +747,44 @@ def overdue_findings(spark: SparkSession, base_dir: str, as_of=None) -> DataFram
     hours = F.floor((F.unix_micros(now) - F.unix_micros(F.col("due_at"))) / F.lit(3_600_000_000))
     return applied.select(*KEY, "weighted_priority", "due_at", "agent_status",
                           hours.cast("bigint").alias("overdue_hours"))
+
+
+# ---------------------------------------------------------------- history and exports
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected inputs per run, source and reason, to find scanners that emit broken reports."""
+    src = Sources(spark, base_dir)
+    web, host = src.web_files(), src.host_files()
+    files = web.select("run_id", F.lit("web").alias("source")).unionByName(host.select("run_id", F.lit("host").alias("source")))
+    return history.quarantine_summary(stages.rejects_by_run(web, host), files)
+
+
+def technique_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings per technique and scan day, to see whether remediation lowers a technique's count."""
+    src = Sources(spark, base_dir)
+    # Stored, as the trend reads the counts three times.
+    counts = _write_read(history.technique_counts(_mapped(spark, src), src.runs()), work_dir(spark, "technique_trend"))
+    return history.technique_trend(counts)
+
+
+def finding_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each problem's first and last run, its returns and whether it is still open."""
+    src = Sources(spark, base_dir)
+    seen = _merged(src).select("scanner", "asset", "url_or_port", "finding_name", "run_id")
+    # Stored, as scans and problems both come from it.
+    return history.finding_lifecycle(_write_read(seen, work_dir(spark, "finding_lifecycle")), src.runs())
+
+
+def cve_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assets that carry each CVE id, with worst score and last sighting."""
+    src = Sources(spark, base_dir)
+    return history.cve_exposure(_merged(src), src.runs())
+
+
+def check_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often verification confirms each check's findings."""
+    return history.check_reliability(_applied(spark, Sources(spark, base_dir)))
+
+
+def siem_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the findings with their verification result as flat events."""
+    return _write_read(history.siem_rows(_applied(spark, Sources(spark, base_dir))), work_dir(spark, "siem_export"))

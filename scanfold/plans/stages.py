@@ -90,26 +90,30 @@ def enriched_rows(spark: SparkSession, web_files, host_files, rules, n: int = 10
 
 
 def rejected_inputs(web_files: DataFrame, host_files: DataFrame) -> DataFrame:
+    """``source, report_id, result_pos, reason`` of all rejects."""
+    return rejects_by_run(web_files, host_files).drop("run_id")
+
+
+def rejects_by_run(web_files: DataFrame, host_files: DataFrame) -> DataFrame:
     """Unparseable files (either source) and host results with a non-numeric score.
 
     Host files are parsed once: a malformed file yields one reject, a parsed
     file yields one reject per bad-severity result (with host and nvt).
     """
     web_bad = (parse_web_reports(web_files.select(*FILE_COLS, "body")).filter(~F.col("is_valid"))
-               .select(F.lit("web").alias("source"), "report_id",
+               .select("run_id", F.lit("web").alias("source"), "report_id",
                        F.lit(None).cast("int").alias("result_pos"),
                        F.lit("invalid_document").alias("reason")))
     parsed = parse_host_reports(host_files.select(*FILE_COLS, "body"))
-    results = F.coalesce(F.col("doc.results.result"), F.col("doc.report.results.result"))
     doc_bad = F.array(F.struct(F.lit(None).cast("int").alias("result_pos"),
                                F.lit("invalid_document").alias("reason")))
-    indexed = F.transform(F.coalesce(results, F.array()), lambda r, i: F.struct(i.alias("pos"), r.alias("r")))
+    indexed = F.transform(F.coalesce("results", F.array()), lambda r, i: F.struct(i.alias("pos"), r.alias("r")))
     sev_bad = F.transform(
         F.filter(indexed, lambda x: x["r"]["host"].isNotNull() & x["r"]["nvt"].isNotNull()
                  & bad_severity(x["r"]["severity"])),
         lambda x: F.struct(x["pos"].alias("result_pos"), F.lit("invalid_severity").alias("reason")))
-    host_bad = (parsed.select("report_id", F.when(~F.col("is_valid"), doc_bad).otherwise(sev_bad).alias("bad"))
-                .select(F.lit("host").alias("source"), "report_id", F.inline("bad")))
+    host_bad = (parsed.select("run_id", "report_id", F.when(~F.col("is_valid"), doc_bad).otherwise(sev_bad).alias("bad"))
+                .select("run_id", F.lit("host").alias("source"), "report_id", F.inline("bad")))
     return web_bad.unionByName(host_bad)
 
 

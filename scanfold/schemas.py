@@ -38,46 +38,26 @@ WEB_REPORT = T.StructType([
     T.StructField(CORRUPT, S),
 ])
 
-# Host scanner report (one XML document per file). Elements that may be
-# present but empty are structs, so "present" and "absent" stay distinct
-# (an empty element parses as a non-null struct). ``host._VALUE`` is an
-# array because the host text is followed by child elements; item 0 is the
-# text before them. ``severity`` stays text so bad values can be rejected.
-_TEXT_WITH_TYPE = T.StructType([
-    T.StructField("_VALUE", S),
-    T.StructField("_type", S),
-])
+# Host scanner report (one XML document per file), as ``sources.host_xml`` reads
+# it. Elements that may be present but empty are structs or empty texts, so
+# "present" and "absent" stay distinct. ``severity`` stays text so bad values can
+# be rejected.
 HOST_RESULT = T.StructType([
-    T.StructField("host", T.StructType([
-        T.StructField("_VALUE", T.ArrayType(S)),
-        T.StructField("hostname", S),
-    ])),
+    T.StructField("host", T.StructType([T.StructField("text", S)])),
     T.StructField("port", S),
     T.StructField("severity", S),
     T.StructField("description", S),
-    T.StructField("solution", _TEXT_WITH_TYPE),
+    T.StructField("solution", S),
     T.StructField("nvt", T.StructType([
         T.StructField("name", S),
-        T.StructField("solution", _TEXT_WITH_TYPE),
-        T.StructField("refs", T.StructType([
-            T.StructField("ref", T.ArrayType(T.StructType([
-                T.StructField("_type", S),
-                T.StructField("_id", S),
-            ]))),
-        ])),
+        T.StructField("solution", S),
+        T.StructField("refs", T.ArrayType(T.StructType([T.StructField("type", S), T.StructField("id", S)]))),
     ])),
 ])
-_RESULTS = T.StructType([T.StructField("result", T.ArrayType(HOST_RESULT))])
-# Reports come either as <report><report>...</report></report> or with the
-# scan start and results directly under the root element.
-HOST_REPORT = T.StructType([
+HOST_DOCUMENT = T.StructType([
+    T.StructField("is_valid", T.BooleanType()),
     T.StructField("scan_start", S),
-    T.StructField("results", _RESULTS),
-    T.StructField("report", T.StructType([
-        T.StructField("scan_start", S),
-        T.StructField("results", _RESULTS),
-    ])),
-    T.StructField(CORRUPT, S),
+    T.StructField("results", T.ArrayType(HOST_RESULT)),
 ])
 
 # Landed report files: one row per file, the whole document in ``body``.

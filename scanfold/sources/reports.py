@@ -1,17 +1,17 @@
 """Parsing landed report files.
 
-A landed file is one row holding the whole document in ``body``. Parsing is a
-column expression (``from_json`` / ``from_xml``) with a declared schema, so it
-runs inside the scan's task, in parallel over files, and reads only the
-fields the schema names. Unparseable documents are kept with their raw text
-in ``_corrupt_record`` so the caller can quarantine them.
+A landed file is one row holding the whole document in ``body``. It is parsed
+inside the scan's task, in parallel over files: web reports by ``from_json`` with a
+declared schema, host reports by ``host_xml``. Documents that can't be parsed are
+marked, so the caller can quarantine them.
 """
 
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from scanfold.schemas import CORRUPT, HOST_REPORT, WEB_REPORT
+from scanfold.schemas import CORRUPT, WEB_REPORT
+from scanfold.sources.host_xml import read_documents
 
 # Default "as of" time used where a report carries no usable scan time.
 DEFAULT_AS_OF = datetime(2026, 10, 1, tzinfo=timezone.utc)
@@ -19,16 +19,13 @@ DEFAULT_AS_OF = datetime(2026, 10, 1, tzinfo=timezone.utc)
 FILE_COLS = ("report_id", "run_id", "file_path")
 
 _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-# Keep text exactly as written (padding included); decode entities.
-_XML_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-             "ignoreSurroundingSpaces": "false"}
 
 
 def as_of_col(as_of=None) -> Column:
     return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
 
 
-def _parse_once(files: DataFrame, doc: Column, extra_valid=None) -> DataFrame:
+def _parse_once(files: DataFrame, doc: Column) -> DataFrame:
     """Add ``doc`` and ``is_valid``, parsing each body exactly once.
 
     The parse runs inside a generator (``inline`` over a one-element array):
@@ -36,12 +33,8 @@ def _parse_once(files: DataFrame, doc: Column, extra_valid=None) -> DataFrame:
     projections nor pushes filters below it, so uses of ``doc`` downstream
     never repeat the parse.
     """
-    parsed = files.select(
-        *files.columns, F.inline(F.array(F.struct(doc.alias("doc"), F.col("body").alias("_body")))))
-    valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    if extra_valid is not None:
-        valid = valid & extra_valid(F.col("_body"))
-    return parsed.withColumn("is_valid", valid).drop("_body")
+    parsed = files.select(*files.columns, F.inline(F.array(F.struct(doc.alias("doc")))))
+    return parsed.withColumn("is_valid", F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull())
 
 
 def parse_web_reports(files: DataFrame) -> DataFrame:
@@ -50,9 +43,8 @@ def parse_web_reports(files: DataFrame) -> DataFrame:
 
 
 def parse_host_reports(files: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed report) and ``is_valid`` (well-formed XML) columns."""
-    return _parse_once(files, F.from_xml(F.col("body"), HOST_REPORT, _XML_OPTS),
-                       lambda body: F.trim(body) != "")
+    """Replace ``body`` by ``is_valid`` (well-formed XML), ``scan_start`` and ``results``."""
+    return read_documents(files)
 
 
 def web_documents(files: DataFrame) -> DataFrame:
@@ -61,9 +53,9 @@ def web_documents(files: DataFrame) -> DataFrame:
             .filter("is_valid").select(*FILE_COLS, "doc"))
 
 
-def report_scan_time(doc: Column, as_of=None) -> Column:
-    """First ``scan_start`` of a host report as a UTC timestamp, else ``as_of``."""
-    text = F.trim(F.coalesce(doc["scan_start"], doc["report"]["scan_start"]))
+def report_scan_time(scan_start: Column, as_of=None) -> Column:
+    """The text of a host report's ``scan_start`` as a UTC timestamp, else ``as_of``."""
+    text = F.trim(scan_start)
     # Text without a zone is UTC, whatever the session's zone.
     zoned = (F.when(text.rlike(r":\d\d.*(Z|[+-]\d\d(:?\d\d)?)$"), text)
              .when(text.contains(":"), F.concat(text, F.lit("Z")))
@@ -74,10 +66,7 @@ def report_scan_time(doc: Column, as_of=None) -> Column:
 def host_documents(files: DataFrame, as_of=None) -> DataFrame:
     """Well-formed host reports: file columns, ``results`` array and ``scan_time``."""
     parsed = parse_host_reports(files.select(*FILE_COLS, "body")).filter("is_valid")
-    doc = F.col("doc")
-    results = F.coalesce(doc["results"]["result"], doc["report"]["results"]["result"])
-    return parsed.select(*FILE_COLS, results.alias("results"),
-                         report_scan_time(doc, as_of).alias("scan_time"))
+    return parsed.select(*FILE_COLS, "results", report_scan_time(F.col("scan_start"), as_of).alias("scan_time"))
 
 
 REJECT_REASON = "_reason"
@@ -96,8 +85,5 @@ def host_documents_with_rejects(files: DataFrame, as_of=None) -> DataFrame:
     """Every host file after one parse: ``results`` and ``scan_time`` for a
     well-formed report, else null results and ``_reason`` = 'invalid_document'."""
     parsed = parse_host_reports(files.select(*FILE_COLS, "body"))
-    doc, valid = F.col("doc"), F.col("is_valid")
-    results = F.coalesce(doc["results"]["result"], doc["report"]["results"]["result"])
-    return parsed.select(*FILE_COLS, F.when(valid, results).alias("results"),
-                         report_scan_time(doc, as_of).alias("scan_time"),
-                         F.when(~valid, F.lit("invalid_document")).alias(REJECT_REASON))
+    return parsed.select(*FILE_COLS, "results", report_scan_time(F.col("scan_start"), as_of).alias("scan_time"),
+                         F.when(~F.col("is_valid"), F.lit("invalid_document")).alias(REJECT_REASON))

@@ -38,3 +38,14 @@ def test_settled_conflicts_are_not_listed(spark):
     table = spark.createDataFrame(rows, "run_id string, checked_at timestamp, verdict_id long, agent_status string")
     found = verdict_conflicts(table.withColumns({c: F.lit("x") for c in VERDICT_KEY if c != "run_id"})).collect()
     assert [(r.run_id, r.kept_verdict_id, r.kept_status) for r in found] == [("open", 6, "REPRODUCED")]
+
+
+def test_host_results_at_any_depth(spark):
+    one = "<result><host>{}<asset/>tail</host><nvt/><detection><results><result/></results></detection></result>"
+    bodies = [f"<a><b><report><results>{one.format('x')}</results><x><scan_start>2026-02-03</scan_start></x>"
+              f"<results>{one.format('')}</results></report></b></a>",
+              f"<report><results>{one.format('x')}</results><report><results>{one.format('y')}</results></report></report>",
+              "<report/> text", " ", None, "<report/>"]
+    files = spark.createDataFrame([(i, "r", "p", b) for i, b in enumerate(bodies)], "report_id long, run_id string, file_path string, body string")
+    found = {r.report_id: ([x.host.text for x in r.results], r.scan_time.isoformat()) for r in host_documents(files).collect()}
+    assert found == {0: (["x", None], "2026-02-03T00:00:00"), 1: (["x", "y"], "2026-10-01T00:00:00"), 5: ([], "2026-10-01T00:00:00")}

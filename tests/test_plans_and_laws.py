@@ -152,7 +152,7 @@ def test_processing_jobs_parse_each_report_once(spark, golden_dir, monkeypatch):
         with contextlib.redirect_stdout(buf):
             df.explain()
         text = buf.getvalue()
-        seen.append((len(re.findall(r"from_json\(", text)), len(re.findall(r"from_xml\(", text))))
+        seen.append((len(re.findall(r"from_json\(", text)), text.count("MapInArrow")))
         return write(df, path, partition_by, fmt)
 
     monkeypatch.setattr(jobs, "_write_read", spy)
