@@ -74,6 +74,8 @@ class Rule:
 
 _NAMED_GROUP = re.compile(r"\(\?P<([^>]*)>")
 _NAMED_BACKREF = re.compile(r"\(\?P=([^)]*)\)")
+# An escaped character, a character class or a repeat count without a lower bound.
+_DIFFERENT = re.compile(r"\\.|\[(\^?)(\]?(?:\\.|[^\]\\])*)\]|\{,(\d+)\}", re.DOTALL)
 
 
 def to_java_regex(pattern: str) -> str:
@@ -86,7 +88,17 @@ def to_java_regex(pattern: str) -> str:
 
     out = _NAMED_GROUP.sub(group, pattern)
     out = _NAMED_BACKREF.sub(lambda m: "\\k<" + names.get(m.group(1), m.group(1)) + ">", out)
-    return out.replace("\\Z", "\\z")
+
+    def same_meaning(m):
+        if m.group(3):
+            return "{0," + m.group(3) + "}"
+        if m.group(2) is None:
+            return "\\z" if m.group() == "\\Z" else m.group()
+        # In Java's classes "[" opens a nested class and "&&" intersects.
+        inner = re.sub(r"\\.|[\[&]|^\]", lambda c: c.group() if len(c.group()) > 1 else "\\" + c.group(), m.group(2), flags=re.DOTALL)
+        return f"[{m.group(1)}{inner}]"
+
+    return _DIFFERENT.sub(same_meaning, out)
 
 
 _JAVA_OK: dict = {}

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, functions as F
 
+from scanfold.functions import strip_ws, target_host, target_url
+from scanfold.operators.host import has_host_and_nvt, host_asset
+
 
 def late_files(web_files: DataFrame, host_files: DataFrame, runs: DataFrame) -> DataFrame:
     """Per finished run: files that landed after it finished, and how late the last one was.
@@ -52,3 +55,20 @@ def run_progress(web_files: DataFrame, host_files: DataFrame, runs: DataFrame,
                     F.coalesce("host_files", F.lit(0)).alias("host_files"),
                     F.coalesce("findings", F.lit(0)).alias("findings"),
                     "last_received_at"))
+
+
+def scan_coverage(web_docs: DataFrame, results: DataFrame, runs: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per registered host: how many runs scanned it and when the last of them started.
+
+    Sites without alerts and results with an unusable score count as scanned.
+    Each host and run is one row before the joins, so a host that most results
+    name weighs no more than its number of runs.
+    """
+    host = lambda asset: F.lower(strip_ws(target_host(target_url(asset))))
+    sites = web_docs.select("run_id", F.explode("doc.site").alias("site")).select("run_id", host(F.col("site")["@name"]).alias("asset_host"))
+    scanned = sites.unionByName(results.filter(has_host_and_nvt()).select("run_id", host(host_asset()).alias("asset_host")))
+    started = runs.groupBy("run_id").agg(F.max("started_at").alias("started_at"))
+    per_host = (scanned.filter("asset_host is not null").distinct().join(started, "run_id", "left")
+                       .groupBy("asset_host").agg(F.count("run_id").alias("runs"), F.max("started_at").alias("last_scanned_at")))
+    registered = assets.select(F.lower(strip_ws(F.col("asset_host"))).alias("asset_host")).filter("asset_host is not null").distinct()
+    return registered.join(per_host, "asset_host", "left").select("asset_host", F.coalesce("runs", F.lit(0)).alias("runs"), "last_scanned_at")

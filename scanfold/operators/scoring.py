@@ -1,6 +1,9 @@
 """Severity source, canonical severity, score and priority; weighted model."""
 
+import json
+from dataclasses import dataclass, field
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -9,21 +12,19 @@ from scanfold.functions import (
 )
 from scanfold.sources.reports import as_of_col
 
-# Weighted model (documented risk weights).
+# Weighted model (documented risk weights). "Unknown", "Informational", "internal" and
+# "default" also hold for every value that isn't listed.
 TACTIC_WEIGHTS = {
     "Exfiltration": "1.0", "Impact": "1.0", "Initial Access": "1.0",
     "Execution": "0.95", "Privilege Escalation": "0.95",
     "Persistence": "0.90", "Credential Access": "0.90",
     "Lateral Movement": "0.85", "Command and Control": "0.85",
     "Collection": "0.80", "Defense Evasion": "0.70", "Discovery": "0.60",
-    "Reconnaissance": "0.50", "Resource Development": "0.40",
+    "Reconnaissance": "0.50", "Resource Development": "0.40", "Unknown": "0.30",
 }
-DEFAULT_TACTIC_WEIGHT = "0.30"
-SEVERITY_WEIGHTS = {"Critical": "1.0", "High": "0.9", "Medium": "0.6", "Low": "0.3"}
-DEFAULT_SEVERITY_WEIGHT = "0.1"
-DEFAULT_ASSET_WEIGHT = "0.7"
-EXPOSURE_WEIGHTS = {"internet_facing": "1.2", "localhost": "0.8"}
-DEFAULT_EXPOSURE_WEIGHT = "1.0"
+SEVERITY_WEIGHTS = {"Critical": "1.0", "High": "0.9", "Medium": "0.6", "Low": "0.3", "Informational": "0.1"}
+ASSET_CRITICALITY = {"default": "0.7"}
+EXPOSURE_WEIGHTS = {"internet_facing": "1.2", "localhost": "0.8", "internal": "1.0"}
 FACTOR_SHARES = ("0.4", "0.4", "0.2")  # tactic, severity, asset
 WEIGHTED_BOUNDS = (("P1", 75), ("P2", 60), ("P3", 40))
 # Remediation windows per weighted tier; P4 has none.
@@ -32,6 +33,29 @@ REMEDIATION_WINDOWS = {"P1": timedelta(hours=24), "P2": timedelta(days=7), "P3":
 _DEC = "decimal(10,4)"
 
 
+@dataclass(frozen=True)
+class RiskWeights:
+    """Weights and tier thresholds of the weighted model."""
+    tactics: dict = field(default_factory=lambda: TACTIC_WEIGHTS)
+    severities: dict = field(default_factory=lambda: SEVERITY_WEIGHTS)
+    assets: dict = field(default_factory=lambda: ASSET_CRITICALITY)
+    exposures: dict = field(default_factory=lambda: EXPOSURE_WEIGHTS)
+    bounds: tuple = WEIGHTED_BOUNDS
+
+
+def read_weights(text: str) -> RiskWeights:
+    """Weights from the JSON text of an edited weights file; entries it lacks keep their documented values.
+
+    A host named under ``asset_criticality`` takes that value instead of the asset register's.
+    """
+    file = json.loads(text or "{}", parse_float=Decimal)
+    merged = lambda section, documented: documented | {k: str(v) for k, v in (file.get(section) or {}).items()}
+    thresholds = dict(WEIGHTED_BOUNDS) | (file.get("priority_thresholds") or {})
+    return RiskWeights(merged("tactic_weights", TACTIC_WEIGHTS), merged("severity_weights", SEVERITY_WEIGHTS),
+                       merged("asset_criticality", ASSET_CRITICALITY), merged("exposure_multiplier", EXPOSURE_WEIGHTS),
+                       tuple((tier, thresholds[tier]) for tier, _ in WEIGHTED_BOUNDS))
+
+
 def _severity_source(columns) -> Column:
     """The severity column, else risk, else 'Unknown'."""
     if "severity" in columns:
@@ -57,10 +81,11 @@ def score(df: DataFrame) -> DataFrame:
 
 
 def _lookup(c, table: dict, default: str):
+    other = F.lit(default).cast(_DEC)
     expr = None
     for k, v in table.items():
         expr = (F.when if expr is None else expr.when)(c == k, F.lit(v).cast(_DEC))
-    return expr.otherwise(F.lit(default).cast(_DEC))
+    return other if expr is None else expr.otherwise(other)
 
 
 def latest_assets(assets: DataFrame) -> DataFrame:
@@ -73,28 +98,45 @@ def latest_assets(assets: DataFrame) -> DataFrame:
                     F.col("v.exposure").alias("exposure")))
 
 
-def weighted_risk(enriched: DataFrame, assets: DataFrame) -> DataFrame:
-    """Add ``weighted_score`` decimal(4,1) = clamp(100*(.4t+.4s+.2a)*e*conf, 0, 100).
+def with_asset_factors(enriched: DataFrame, assets: DataFrame) -> DataFrame:
+    """Add ``host_key`` and the asset's ``criticality`` and ``exposure``.
 
-    Computed in decimals so half-up rounding is exact. Assets join on the
-    finding's target host; the join is an equi-join on a normalized key (AQE
-    broadcasts the asset side when it is small and splits skewed hosts).
+    Assets join on the finding's target host; the join is an equi-join on a
+    normalized key (AQE broadcasts the asset side when it is small and splits
+    skewed hosts).
     """
-    lat = latest_assets(assets)
+    lat = latest_assets(assets).withColumnRenamed("host_key", "_registered")
     key = F.lower(strip_ws(target_host(target_url(F.col("asset")))))
-    joined = (enriched.withColumn("_host_key", key)
-              .join(lat, F.col("_host_key") == lat["host_key"], "left")
-              .drop("_host_key", "host_key"))
-    t = _lookup(F.col("attack_tactic"), TACTIC_WEIGHTS, DEFAULT_TACTIC_WEIGHT)
-    s = _lookup(F.col("severity_normalized"), SEVERITY_WEIGHTS, DEFAULT_SEVERITY_WEIGHT)
-    a = F.coalesce(F.col("criticality").cast(_DEC), F.lit(DEFAULT_ASSET_WEIGHT).cast(_DEC))
-    e = _lookup(F.lower(strip_ws(F.col("exposure"))), EXPOSURE_WEIGHTS, DEFAULT_EXPOSURE_WEIGHT)
+    return enriched.withColumn("host_key", key).join(lat, F.col("host_key") == F.col("_registered"), "left").drop("_registered")
+
+
+def weighted_score(weights: RiskWeights = RiskWeights()) -> Column:
+    """clamp(100*(.4t+.4s+.2a)*e*conf, 0, 100) as decimal(4,1), over rows of ``with_asset_factors``.
+
+    Computed in decimals so half-up rounding is exact.
+    """
+    t = _lookup(F.col("attack_tactic"), weights.tactics, weights.tactics["Unknown"])
+    s = _lookup(F.col("severity_normalized"), weights.severities, weights.severities["Informational"])
+    named = {host.lower(): value for host, value in weights.assets.items() if host != "default"}
+    a = F.coalesce(_lookup(F.col("host_key"), named, None), F.col("criticality").cast(_DEC), F.lit(weights.assets["default"]).cast(_DEC))
+    e = _lookup(F.lower(strip_ws(F.col("exposure"))), weights.exposures, weights.exposures["internal"])
     conf = F.col("attack_confidence").cast("string").try_cast("decimal(20,10)")
     ts, ss, as_ = (F.lit(x).cast(_DEC) for x in FACTOR_SHARES)
     raw = F.lit(100) * (ts * t + ss * s + as_ * a) * e * conf
     clamped = F.least(F.greatest(raw, F.lit(0)), F.lit(100))
-    return (joined.withColumn("weighted_score", F.round(clamped, 1).cast("decimal(4,1)"))
-            .drop("criticality", "exposure"))
+    return F.round(clamped, 1).cast("decimal(4,1)")
+
+
+def weighted_risk(enriched: DataFrame, assets: DataFrame, weights: RiskWeights = RiskWeights()) -> DataFrame:
+    """Add ``weighted_score``."""
+    return (with_asset_factors(enriched, assets).withColumn("weighted_score", weighted_score(weights))
+            .drop("host_key", "criticality", "exposure"))
+
+
+def rescored(enriched: DataFrame, assets: DataFrame, weights: RiskWeights) -> DataFrame:
+    """Add score and tier under the documented weights (``old_``) and under ``weights`` (``new_``), from one join."""
+    scores = with_asset_factors(enriched, assets).withColumns({"old_score": weighted_score(), "new_score": weighted_score(weights)})
+    return scores.withColumns({"old_priority": priority_tier("old_score", WEIGHTED_BOUNDS), "new_priority": priority_tier("new_score", weights.bounds)})
 
 
 def weighted_priority(df: DataFrame, bounds=WEIGHTED_BOUNDS) -> DataFrame:

@@ -5,6 +5,8 @@ Jobs that store a table write it under the session's checkpoint directory
 (``scanfold.plans.workspace``) and return what was written, read back.
 """
 
+from pathlib import Path
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -18,7 +20,7 @@ from scanfold.operators.host import host_results
 from scanfold.operators.ranking import with_rank
 from scanfold.operators.rules import compile_rules, rule_shadowing as shadowing, rule_table as rules_of
 from scanfold.operators.scoring import (
-    remediation_due as due_of, score, severity_column as severity_column_of,
+    read_weights, remediation_due as due_of, rescored, score, severity_column as severity_column_of,
     weighted_priority as weighted_priority_of, weighted_risk as weighted_risk_of,
 )
 from scanfold.operators.triage import (
@@ -33,7 +35,7 @@ from scanfold.operators.web import (
 from scanfold.plans import stages
 from scanfold.plans.stages import Sources, rank_order
 from scanfold.plans.verdict_store import read_verdict_state, record_verdict_batch
-from scanfold.plans.workspace import work_dir
+from scanfold.plans.workspace import new_version, publish, work_dir
 from scanfold.schemas import ORDER_COLS, ROW_KEY, WEB_SCANNER
 from scanfold.sources import csv_exchange
 from scanfold.sources.reports import REJECT_REASON, as_of_col, host_documents, web_documents
@@ -458,6 +460,18 @@ def weighted_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     return _weighted(spark, Sources(spark, base_dir)).select(*KEY, "weighted_score", "weighted_priority")
 
 
+def rescore_with_weights(spark: SparkSession, base_dir: str, weights_file: str | None = None) -> DataFrame:
+    """Each finding's weighted score and tier before and after an edit of the risk weights.
+
+    ``weights_file`` is JSON text in any place that Spark reads; by default it is the example beside this module.
+    """
+    text = (spark.read.text(weights_file, wholetext=True).first()["value"] if weights_file
+            else Path(__file__).with_name("example_risk_weights.json").read_text())
+    src = Sources(spark, base_dir)
+    return rescored(_enriched(spark, src), src.assets(), read_weights(text)).select(
+        *KEY, "old_score", "old_priority", "new_score", "new_priority")
+
+
 def remediation_due(spark: SparkSession, base_dir: str) -> DataFrame:
     return due_of(_weighted(spark, Sources(spark, base_dir))).select(
         *KEY, "weighted_priority", "scan_time", "due_at")
@@ -477,6 +491,13 @@ def late_files(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id", "finished_at", "late_files", "late_web_files", "last_received_at", "hours_late")
 
 
+def scan_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered assets with the number of runs that scanned them and the last one's start."""
+    from scanfold.operators.runs import scan_coverage as coverage_of
+    src = Sources(spark, base_dir)
+    return coverage_of(web_documents(src.web_files()), host_results(host_documents(src.host_files())), src.runs(), src.assets())
+
+
 def run_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scan run: files landed, findings produced, last arrival, finished or not."""
     from scanfold.operators.runs import run_progress as progress_of
@@ -629,15 +650,15 @@ def enriched_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 CSV_COLS = (*KEY, "run_id", "asset", "url_or_port", "finding_name", "severity", "priority", "risk_score")
 
 
-def _csv_path(spark):
-    return work_dir(spark, "write_findings", "enriched_csv")
-
+def write_findings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched table as a header CSV folder and read it back typed.
 
-def write_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the enriched table as a header CSV folder and read it back typed."""
+    A rerun with the same ``out_dir`` replaces its current version, in any session.
+    """
     enriched = front(_enriched(spark, Sources(spark, base_dir)).select(*SCORE_COLS))
-    path = _csv_path(spark)
+    path = new_version(out_dir or work_dir(spark, "write_findings"))
     csv_exchange.write_csv(enriched, path)
+    publish(spark, path)
     return csv_exchange.read_csv(spark, path, enriched.schema).select(*CSV_COLS)
 
 
@@ -683,10 +704,13 @@ def apply_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
         *KEY, "agent_status", "agent_command", "agent_evidence", "verdict_id", "checked_at")
 
 
-def record_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Record the verdict table into the keyed verdict store and return its state."""
-    store = work_dir(spark, "record_verdicts", "verdict_state")
-    record_verdict_batch(Sources(spark, base_dir).verdicts(), store, batch_id=0)
+def record_verdicts(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Record the verdict table into the keyed verdict store and return its state.
+
+    With the ``store_dir`` of an earlier session, it goes on from that state; without one, it starts a new store.
+    """
+    store = store_dir or new_version(work_dir(spark, "record_verdicts"))
+    record_verdict_batch(Sources(spark, base_dir).verdicts(), store)
     return read_verdict_state(spark, store)
 
 
@@ -714,13 +738,19 @@ def report_order(spark: SparkSession, base_dir: str) -> DataFrame:
         *KEY, "is_verified", "priority", "risk_score", "rank")
 
 
-def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the clean findings report (verdict-filled, in report order)."""
+def export_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean findings report (verdict-filled, in report order).
+
+    A rerun with the same ``out_dir`` replaces its current version, in any session.
+    """
     rep = _report_ranked(spark, Sources(spark, base_dir)).select(
         *KEY, "finding_name", "asset", "url_or_port", "priority", "risk_score", "attack_technique_id",
         "agent_status", "highlight", "is_verified", "rank")
     # Ranked partitions are in report order already.
-    return _write_read(rep, work_dir(spark, "export_report"))
+    path = new_version(out_dir or work_dir(spark, "export_report"))
+    written = _write_read(rep, path)
+    publish(spark, path)
+    return written
 
 
 def urgent_findings(spark: SparkSession, base_dir: str) -> DataFrame:

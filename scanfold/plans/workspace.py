@@ -5,9 +5,15 @@ Stored tables live under the session's checkpoint directory
 cuts, in a folder of the running application. A session without one gets a
 fresh local folder only when it runs in local mode; on a cluster the setting
 is required.
+
+Results that outlive a session go to a folder that the caller names. A rerun
+writes a new version beside the old ones and then names it in the folder's
+``versions`` table. So readers see the old or the new result, never a mixture,
+and no job removes what an earlier one wrote.
 """
 
 import tempfile
+import time
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +40,20 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """
     app = spark.sparkContext.applicationId
     return "/".join([checkpoint_dir(spark).rstrip("/"), "tables", app, *parts])
+
+
+def new_version(folder: str) -> str:
+    """A path for the next version of a result kept in ``folder``."""
+    return f"{folder.rstrip('/')}/{time.time_ns()}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a completely written version the current one of its folder."""
+    folder, name = version.rsplit("/", 1)
+    spark.createDataFrame([(int(name),)], "version long").coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The path of the version published last."""
+    folder = folder.rstrip("/")
+    return f"{folder}/{spark.read.parquet(f'{folder}/versions').agg({'version': 'max'}).first()[0]}"

@@ -7,8 +7,6 @@ only the fields we use lets the parser skip everything else.
 
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 S = T.StringType()
 
 # Web scanner report (one JSON document per file). Keys we do not read are
@@ -35,7 +33,6 @@ WEB_SITE = T.StructType([
 ])
 WEB_REPORT = T.StructType([
     T.StructField("site", T.ArrayType(WEB_SITE)),
-    T.StructField(CORRUPT, S),
 ])
 
 # Host scanner report (one XML document per file), as ``sources.host_xml`` reads

@@ -8,9 +8,9 @@ marked, so the caller can quarantine them.
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from scanfold.schemas import CORRUPT, WEB_REPORT
+from scanfold.schemas import WEB_REPORT
 from scanfold.sources.host_xml import read_documents
 
 # Default "as of" time used where a report carries no usable scan time.
@@ -18,28 +18,30 @@ DEFAULT_AS_OF = datetime(2026, 10, 1, tzinfo=timezone.utc)
 
 FILE_COLS = ("report_id", "run_id", "file_path")
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_ONE_REPORT = T.StructType([T.StructField("reports", T.ArrayType(WEB_REPORT))])
+_JSON_OPTS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def as_of_col(as_of=None) -> Column:
     return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp")
 
 
-def _parse_once(files: DataFrame, doc: Column) -> DataFrame:
-    """Add ``doc`` and ``is_valid``, parsing each body exactly once.
+def parse_web_reports(files: DataFrame) -> DataFrame:
+    """Add ``doc`` (parsed report) and ``is_valid`` (a JSON object) columns.
+
+    The parser stops at the end of the first value. So each body is parsed as the
+    only element of a list, where text after the object is an error or one more
+    element. A field of another type than declared reads as null.
 
     The parse runs inside a generator (``inline`` over a one-element array):
     Catalyst neither inlines a generator's output into later filters and
     projections nor pushes filters below it, so uses of ``doc`` downstream
     never repeat the parse.
     """
-    parsed = files.select(*files.columns, F.inline(F.array(F.struct(doc.alias("doc")))))
-    return parsed.withColumn("is_valid", F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull())
-
-
-def parse_web_reports(files: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed report) and ``is_valid`` (a JSON object) columns."""
-    return _parse_once(files, F.from_json(F.col("body"), WEB_REPORT, _JSON_OPTS))
+    listed = F.concat(F.lit('{"reports":['), F.col("body"), F.lit("]}"))
+    parsed = files.select(*files.columns, F.inline(F.array(F.from_json(listed, _ONE_REPORT, _JSON_OPTS))))
+    return (parsed.withColumn("doc", F.when(F.size("reports") == 1, F.get("reports", F.lit(0)))).drop("reports")
+                  .withColumn("is_valid", F.col("doc").isNotNull()))
 
 
 def parse_host_reports(files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming verdict recording: keep the latest valid verdict per finding key.
 
 Each micro-batch goes through the keyed verdict store
-(``scanfold.plans.verdict_store``) under its batch id. The store keeps the
+(``scanfold.plans.verdict_store``). The store keeps the
 maximum (checked_at, verdict_id) per key, so late-arriving older verdicts,
 repeated deliveries and replays after a restart leave the state unchanged.
 """
@@ -27,7 +27,7 @@ VERDICTS = T.StructType([
 def start(spark: SparkSession, landing: str, store_dir: str, checkpoint_dir: str,
           files_per_batch: int = 1, available_now: bool = False):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        record_verdict_batch(batch, store_dir, batch_id)
+        record_verdict_batch(batch, store_dir)
 
     stream = spark.readStream.schema(VERDICTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)

@@ -55,10 +55,10 @@ def test_verdict_store_is_idempotent_and_order_free(spark, golden_dir):
     want = _rows(latest_verdicts(v), "run_id", "finding_name", "verdict_id", "agent_status")
     store = tempfile.mkdtemp(prefix="scanfold-verdicts-") + "/state"
     late, early = v.filter("verdict_id >= 4"), v.filter("verdict_id < 4")
-    record_verdict_batch(late, store, 0)
-    record_verdict_batch(early, store, 1)
-    record_verdict_batch(early, store, 1)  # retried batch
-    record_verdict_batch(v.filter("verdict_id = 1"), store, 2)  # repeated delivery
+    record_verdict_batch(late, store)
+    record_verdict_batch(early, store)
+    record_verdict_batch(early, store)  # retried batch
+    record_verdict_batch(v.filter("verdict_id = 1"), store)  # repeated delivery
     got = _rows(read_verdict_state(spark, store), "run_id", "finding_name", "verdict_id", "agent_status")
     assert got == want
     status = {(r[1], r[3]) for r in got}
