@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from scanfold.llm.storage import stored
 
-MIN_SITES = 10
+# One of two sites may quote the other; a line that unrelated documents on a third site have too belongs to none of them.
+MIN_SITES = 3
 SKETCH_BITS = 12
 RELATIVE_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 RUN_WORDS = 5
