@@ -38,6 +38,19 @@ SLICE_BYTES = 4 << 20
 _USUAL = "\t\n\r -~\u00a0-\u012f\u0131-\u017f\u2010-\u2027\u2030-\u205e"
 _unusual = re.compile(f"[^{_USUAL}]").search
 
+# The rules that the fast path for usual characters follows.
+_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
+
+def _has_known_rules(spec: dict) -> bool:
+    """Whether a tokenizer file splits texts by the rules above, with special tokens that start with ``<|`` and match literally."""
+    return (spec.get("normalizer") == _NORMALIZER and spec.get("pre_tokenizer") == _PRE_TOKENIZER
+            and all(t["content"].startswith("<|") and not any(t[k] for k in ("single_word", "lstrip", "rstrip", "normalized")) for t in spec["added_tokens"]))
+
 
 def _byte_alphabet() -> dict[int, str]:
     """The printable stand-in that byte-level vocabularies use for each byte."""
@@ -63,12 +76,17 @@ class TextEncoder:
     """Splits whole texts into words as a tokenizer file says and looks up each word's ids.
 
     A subclass supplies ``encode_piece``, which turns one word, written in the
-    byte alphabet, into little-endian unsigned 32-bit ids.
+    byte alphabet, into little-endian unsigned 32-bit ids. Texts of tokenizer
+    files with other rules than the usual ones are left to the library.
     """
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+        self.library.no_truncation()
+        self.library.no_padding()
+        spec = json.loads(definition)
+        self.known_rules = _has_known_rules(spec)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = {t: pack("<I", i) for t, i in special.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         usual = [chr(c) for c in range(0x180) if not _unusual(chr(c))]
@@ -90,6 +108,9 @@ class TextEncoder:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null reads as empty."""
         if not text:
             return b""
+        if not self.known_rules:
+            ids = self.library.encode(text, add_special_tokens=False).ids
+            return pack(f"<{len(ids)}I", *ids)
         if self.special_pattern and "<|" in text:
             parts = self.special_pattern.split(text)
             if len(parts) > 1:
@@ -184,10 +205,12 @@ class BpeCodec(TextEncoder):
         return pack(f"<{len(taken)}I", *taken)
 
     def decode(self, ids: bytes) -> bytes:
-        """The tokens of ``ids`` joined by blanks, special tokens included, in UTF-8."""
+        """The text of ``ids``, special tokens included, in UTF-8: tokens joined by blanks, unless the file names a decoder."""
         numbers = np.frombuffer(ids, "<u4")
         if not len(numbers):
             return b""
+        if self.library.decoder:
+            return self.library.decode(numbers.tolist(), skip_special_tokens=False).encode()
         first = self.token_offsets[numbers]
         sizes = self.token_offsets[numbers + 1] - first
         ends = np.cumsum(sizes)
