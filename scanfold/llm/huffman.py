@@ -2,8 +2,9 @@
 
 ``pack_ids`` writes ids as one bit string with a checkpoint, the bit offset of
 a block's first code, every ``BLOCK`` ids. ``unpack_ids`` decodes all blocks side
-by side: each step looks up one code of every block in a table over the next
-``LIMIT`` bits.
+by side: each step looks up one code of every block in a table over as many bits
+as the longest code has. Codes have up to ``LIMIT`` bits, or more if more ids are
+in use than such codes can tell apart.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ LIMIT = 16
 BLOCK = 1024
 
 
-def code_lengths(counts: np.ndarray, limit: int = LIMIT) -> np.ndarray:
-    """Optimal code lengths of at most ``limit`` bits by package merging; 0 for ids that never occur."""
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Optimal code lengths within the limit by package merging; 0 for ids that never occur."""
     lengths = np.zeros(len(counts), np.uint8)
     used = np.flatnonzero(counts)
     if len(used) < 2:
         lengths[used] = 1
         return lengths
-    if len(used) > 1 << limit:
-        raise ValueError(f"{len(used)} ids don't fit codes of {limit} bits")
+    # Two bits more than equal codes need leave room for short codes.
+    limit = LIMIT if len(used) <= 1 << LIMIT else (len(used) - 1).bit_length() + 2
     used = used[np.argsort(counts[used], kind="stable")]
     leaves = counts[used].astype(np.float64)
     levels, items = [], np.zeros(0)
@@ -44,18 +45,20 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     """Codes in the order of length, then id."""
     order = np.flatnonzero(lengths)
     order = order[np.argsort(lengths[order], kind="stable")]
-    spans = 1 << (LIMIT - lengths[order].astype(np.int64))
+    limit = int(lengths.max(initial=1))
+    spans = 1 << (limit - lengths[order].astype(np.int64))
     codes = np.zeros(len(lengths), np.uint64)
-    codes[order] = ((np.cumsum(spans) - spans) >> (LIMIT - lengths[order].astype(np.int64))).astype(np.uint64)
+    codes[order] = ((np.cumsum(spans) - spans) >> (limit - lengths[order].astype(np.int64))).astype(np.uint64)
     return codes
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value of the next ``LIMIT`` bits, the id it starts with and that id's code length."""
+    """For each value of as many bits as the longest code has, the id it starts with and that id's code length."""
     order = np.flatnonzero(lengths)
     order = order[np.argsort(lengths[order], kind="stable")]
-    spans = 1 << (LIMIT - lengths[order].astype(np.int64))
-    ids, sizes = np.zeros(1 << LIMIT, np.uint32), np.ones(1 << LIMIT, np.int64)
+    limit = int(lengths.max(initial=1))
+    spans = 1 << (limit - lengths[order].astype(np.int64))
+    ids, sizes = np.zeros(1 << limit, np.uint32), np.ones(1 << limit, np.int64)
     ids[:spans.sum()], sizes[:spans.sum()] = np.repeat(order, spans), np.repeat(lengths[order], spans)
     return ids, sizes
 
@@ -82,12 +85,16 @@ def unpack_ids(data: bytes, checkpoints: np.ndarray, count: int, table: tuple[np
     if not count:
         return np.zeros(0, np.uint32)
     ids, sizes = table
-    raw = np.frombuffer(data + bytes(4 + BLOCK * LIMIT // 8), np.uint8).astype(np.uint32)
-    ahead = raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]
+    limit = len(ids).bit_length() - 1
+    kind, width = (np.uint32, 4) if limit <= 25 else (np.uint64, 8)  # a code starts at any of the first byte's bits
+    raw = np.frombuffer(data + bytes(width + 1 + BLOCK * limit // 8), np.uint8).astype(kind)
+    ahead = np.zeros(len(raw) - width + 1, kind)
+    for i in range(width):
+        ahead |= raw[i:len(raw) - width + 1 + i] << kind(8 * (width - 1 - i))
     at = checkpoints.astype(np.int64)
     out = np.empty((min(BLOCK, count), len(at)), np.uint32)
     for row in out:
-        bits = ahead[at >> 3] >> (8 - (at & 7)).astype(np.uint32) & np.uint32(0xFFFF)
+        bits = ahead[at >> 3] >> (8 * width - limit - (at & 7)).astype(kind) & kind((1 << limit) - 1)
         row[:] = ids[bits]
         at += sizes[bits]
     return out.T.reshape(-1)[:count]
