@@ -13,9 +13,20 @@ from scanfold.llm import bpe, decontamination, jaccard_join, line_dedup, quality
 from scanfold.llm.storage import stored
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of id and text; ids alone may be null or repeat."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def without(docs: DataFrame, unwanted: DataFrame, name: str) -> DataFrame:
-    """Documents whose id isn't among the ``unwanted`` ones."""
-    return docs.join(stored(unwanted.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+    """Rows whose ``row_key`` isn't among the ``unwanted`` ones."""
+    return docs.join(stored(unwanted.select("row_key").distinct(), name), "row_key", "left_anti")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One row of each ``row_key``; only rows that repeat are shuffled."""
+    repeated = stored(docs.groupBy("row_key").count().filter("count > 1").select("row_key"), "repeated")
+    return docs.join(repeated, "row_key", "left_anti").unionByName(docs.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +44,24 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates keep the document with the smallest id."""
-    return without(docs, jaccard_join.similar_documents(docs).filter("doc_id != component_id"), "near_duplicates")
+    """Of near duplicates keep the document with the smallest id, one without an id only if none has one.
+
+    Of rows that repeat both id and text one stays.
+    """
+    rows = with_row_key(docs)
+    groups = jaccard_join.similar_documents(rows, key="row_key").select("row_key", "component_id").distinct()
+    members = stored(groups.join(rows.select("row_key", "doc_id").distinct(), "row_key"), "group_members")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = members.groupBy("component_id").agg(F.min(order)["row_key"].alias("first"), F.count("*").alias("n")).filter("n > 1")
+    copies = members.join(first, "component_id").filter("row_key != first")
+    return without_repeats(without(rows, copies, "near_duplicates")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without(docs, decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "leaks")
+    rows = with_row_key(docs)
+    leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="row_key")
+    return without(rows, leaks, "leaks").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
