@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 SLICE_BYTES = 4 << 20
 
 # Characters that normalization only lower-cases, one to one and within this set.
@@ -100,6 +100,11 @@ class TextEncoder:
     def encode_piece(self, piece: str) -> bytes:
         raise NotImplementedError
 
+    def forget(self) -> None:
+        """Free the known words. Spark keeps Python workers for later stages, which need the memory."""
+        self.pieces.clear()
+        self.runs.clear()
+
     def _encode_run(self, run: str) -> bytes:
         """Ids of lower-cased usual characters without blanks; no word crosses a blank."""
         return b"".join([self.pieces["".join(map(self.spell, word.encode()))] for word in self.find_words(run)])
@@ -204,6 +209,10 @@ class BpeCodec(TextEncoder):
                 token = shorter[token]
         return pack(f"<{len(taken)}I", *taken)
 
+    def forget(self) -> None:
+        super().forget()
+        self.pairs.compatible.clear()
+
     def decode(self, ids: bytes) -> bytes:
         """The text of ``ids``, special tokens included, in UTF-8: tokens joined by blanks, unless the file names a decoder."""
         numbers = np.frombuffer(ids, "<u4")
@@ -258,6 +267,7 @@ def encode_documents(docs: DataFrame, definition: str, *, text: str = "text", de
                 if decode:
                     columns.append(pa.array([bpe.decode(x) for x in ids], pa.binary()).cast(pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        bpe.forget()
 
     return kept.mapInArrow(run, schema)
 

@@ -44,17 +44,20 @@ def _byte_values() -> np.ndarray:
 BLANK_SEPARATED = _byte_values()
 #: The same with all ASCII but letters and digits between words, so punctuation doesn't count.
 LETTERS_AND_DIGITS = np.where([b > 127 or chr(b).isalnum() for b in range(256)], BLANK_SEPARATED, np.uint64(0))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _position_factors(n: int) -> list[np.ndarray]:
     """Powers of the step and of its inverse for ``n`` byte positions."""
-    if len(_powers[0]) < n:
-        for i, step in enumerate((_STEP, _STEP_INVERSE)):
-            steps = np.full(max(n, CHUNK_BYTES), step, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+    factors = []
+    for step in (_STEP, _STEP_INVERSE):
+        steps = np.full(n, step, np.uint64)
+        steps[0] = 1
+        factors.append(np.cumprod(steps, dtype=np.uint64))
+    return factors
+
+
+# Kept for one chunk; only a single longer word needs more, for as long as it is hashed.
+_powers = _position_factors(CHUNK_BYTES)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +75,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, values: np.ndarray = BLANK
     """Hash every word: (hashes, first byte of each word, word bounds per text)."""
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    coded = values[raw]
-    inside = coded != 0
+    inside = (values != 0)[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -82,9 +84,13 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, values: np.ndarray = BLANK
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), starts, bounds
-    power, inverse = _position_factors(len(raw))
-    sums = np.add.reduceat(coded * power[:len(raw)], starts)
-    return mix(sums * inverse[starts]), starts, bounds
+    sums, limits = [], np.append(starts, len(raw))
+    for a, b in chunks(limits):
+        own = raw[limits[a]:limits[b]]
+        power, inverse = _powers if len(own) <= CHUNK_BYTES else _position_factors(len(own))
+        at = starts[a:b] - starts[a]
+        sums.append(np.add.reduceat(values[own] * power[:len(own)], at) * inverse[at])
+    return mix(np.concatenate(sums)), starts, bounds
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
