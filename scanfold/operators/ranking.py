@@ -10,10 +10,11 @@ partition (and group); its running sum is each partition's offset. The count
 table has at most one row per partition (and group), so for a whole-table
 rank it is broadcast.
 
-Range bounds come from a sample whose seed depends on the RDD, so two plans
-over the same rows may cut them differently. The numbered rows are therefore
-checkpointed once (to the session's checkpoint directory, which also cuts
-the lineage) and both the counts and the rows are read from that copy.
+Range bounds come from a sample, which computes its input once more. So the
+rows are first checkpointed (to the session's checkpoint directory), and whatever
+made them runs once; callers should pass few columns. The sample's seed depends on
+the RDD, so two plans over the same rows may cut them differently. The numbered rows
+are therefore checkpointed too, and both the counts and the rows are read from that copy.
 """
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -29,20 +30,22 @@ def _partitions(df: DataFrame, num_partitions):
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_rank(df: DataFrame, order, name: str = "rank", group=(), num_partitions=None) -> DataFrame:
+def with_rank(df: DataFrame, order, name: str = "rank", group=(), num_partitions=None,
+              stored: bool = False) -> DataFrame:
     """Add ``name`` = 1..n in ``order`` over the table, or within each ``group``.
 
     ``order`` must make rows unique (include an input-order key) for ranks to
-    be distinct and reproducible.
+    be distinct and reproducible. ``stored`` says that ``df`` only reads a stored table.
     """
     group = list(group)
     keys = [*group, *order]
     n = _partitions(df, num_partitions)
+    checkpoint_dir(df.sparkSession)
+    df = df if stored else df.checkpoint(eager=True)
     numbered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("_seq", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_seq", 33))
                 .withColumn("_local", F.col("_seq").bitwiseAND(F.lit(_LOW_BITS))))
-    checkpoint_dir(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     gnames = [f"_g{i}" for i in range(len(group))]
     counts = (numbered.groupBy(F.col("_part").alias("_opart"),

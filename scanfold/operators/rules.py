@@ -8,12 +8,14 @@ constant patterns. Rule order is precedence; rules are never reordered.
 
 Patterns are written in the common backtracking dialect where
 ``(?P<name>...)`` names a group. They are validated in that dialect and then
-translated to Java's; a pattern that fails either check never matches.
+translated to Java's. A pattern that the source dialect rejects never matches; one
+that only Java rejects is matched in Python, in Arrow batches.
 """
 
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from scanfold.functions import strip_ws
@@ -72,33 +74,47 @@ class Rule:
         return p.startswith("/") and p.endswith("/")
 
 
-_NAMED_GROUP = re.compile(r"\(\?P<([^>]*)>")
-_NAMED_BACKREF = re.compile(r"\(\?P=([^)]*)\)")
-# An escaped character, a character class or a repeat count without a lower bound.
-_DIFFERENT = re.compile(r"\\.|\[(\^?)(\]?(?:\\.|[^\]\\])*)\]|\{,(\d+)\}", re.DOTALL)
+# An escaped character, a character class, a repeat count without a lower bound, a comment, a named group or its repetition.
+_DIFFERENT = re.compile(r"\\.|\[(?P<but>\^?)(?P<set>\]?(?:\\.|[^\]\\])*)\]|\{,(?P<most>\d+)\}|(?P<comment>\(\?#[^)]*\))"
+                        r"|\(\?P<(?P<name>[^>]*)>|\(\?P=(?P<again>[^)]*)\)", re.DOTALL)
 
 
 def to_java_regex(pattern: str) -> str:
     """Translate source-dialect syntax Java spells differently."""
     names = {}
 
-    def group(m):
-        names.setdefault(m.group(1), f"g{len(names) + 1}")
-        return f"(?<{names[m.group(1)]}>"
-
-    out = _NAMED_GROUP.sub(group, pattern)
-    out = _NAMED_BACKREF.sub(lambda m: "\\k<" + names.get(m.group(1), m.group(1)) + ">", out)
-
     def same_meaning(m):
-        if m.group(3):
-            return "{0," + m.group(3) + "}"
-        if m.group(2) is None:
+        if m["comment"]:
+            return ""
+        if m["name"] is not None:
+            return f"(?<{names.setdefault(m['name'], f'g{len(names) + 1}')}>"
+        if m["again"] is not None:
+            return f"\\k<{names.get(m['again'], m['again'])}>"
+        if m["most"]:
+            return "{0," + m["most"] + "}"
+        if m["set"] is None:
             return "\\z" if m.group() == "\\Z" else m.group()
         # In Java's classes "[" opens a nested class and "&&" intersects.
-        inner = re.sub(r"\\.|[\[&]|^\]", lambda c: c.group() if len(c.group()) > 1 else "\\" + c.group(), m.group(2), flags=re.DOTALL)
-        return f"[{m.group(1)}{inner}]"
+        inner = re.sub(r"\\.|[\[&]|^\]", lambda c: c.group() if len(c.group()) > 1 else "\\" + c.group(), m["set"], flags=re.DOTALL)
+        return f"[{m['but']}{inner}]"
+
+    return _DIFFERENT.sub(same_meaning, pattern)
 
-    return _DIFFERENT.sub(same_meaning, out)
+
+def python_match(pattern: str, at_start: bool = False, each_id: bool = False):
+    """A function of a text column: whether ``pattern`` occurs in it, ignoring case.
+
+    For patterns that Java can't express, such as conditionals. ``at_start`` allows
+    a match at the start alone, ``each_id`` tries all comma-separated parts.
+    """
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        regex = re.compile(pattern, re.IGNORECASE)
+        test = regex.match if at_start else regex.search
+        parts = lambda text: [part.strip(" ") for part in text.split(",")] if each_id else [text]
+        return pa.array([text is not None and any(map(test, parts(text))) for text in texts.to_pylist()], pa.bool_())
+
+    return found
 
 
 _JAVA_OK: dict = {}
@@ -152,6 +168,7 @@ class RuleSet:
                 regexes[r.rule_id] = self._java_regex(r, src)
         ok = _java_accepts(spark, list(regexes.values())) if regexes else {}
         self.regex = {rid: rx for rid, rx in regexes.items() if ok[rx]}
+        self.python_only = regexes.keys() - self.regex.keys()
 
     @staticmethod
     def _regex_source(r: Rule):
@@ -174,12 +191,15 @@ class RuleSet:
         if not r.known:
             return F.lit(False)
         if r.match_type == "finding_name":
-            if r.rule_id not in self.regex:
-                return F.lit(False)
-            return F.coalesce(F.col("finding_name"), F.lit("")).rlike(self.regex[r.rule_id])
+            name = F.coalesce(F.col("finding_name"), F.lit(""))
+            if r.rule_id in self.python_only:
+                return python_match(self._regex_source(r))(name)
+            return name.rlike(self.regex[r.rule_id]) if r.rule_id in self.regex else F.lit(False)
         text = F.col(r.match_type)
         present = text.isNotNull() & (text != "")
         if r.match_type == "cve" and r.is_cve_regex:
+            if r.rule_id in self.python_only:
+                return present & python_match(self._regex_source(r), at_start=True, each_id=per_id)(text)
             if r.rule_id not in self.regex:
                 return F.lit(False)
             rx = self.regex[r.rule_id]

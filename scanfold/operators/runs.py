@@ -1,9 +1,10 @@
 """Scan runs and the report files that land for them."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from scanfold.functions import strip_ws, target_host, target_url
 from scanfold.operators.host import has_host_and_nvt, host_asset
+from scanfold.sources.reports import as_of_col
 
 
 def late_files(web_files: DataFrame, host_files: DataFrame, runs: DataFrame) -> DataFrame:
@@ -57,18 +58,39 @@ def run_progress(web_files: DataFrame, host_files: DataFrame, runs: DataFrame,
                     "last_received_at"))
 
 
+def scanned_hosts(web_docs: DataFrame, results: DataFrame) -> DataFrame:
+    """``run_id, asset_host`` of every host that a report names; sites without alerts and results with an unusable score count."""
+    sites = web_docs.select("run_id", F.explode("doc.site").alias("site")).select("run_id", F.col("site")["@name"].alias("asset"))
+    named = sites.unionByName(results.filter(has_host_and_nvt()).select("run_id", host_asset().alias("asset")))
+    return named.select("run_id", _host_name(target_host(target_url("asset"))).alias("asset_host")).filter("asset_host is not null").distinct()
+
+
+def _host_name(host: Column) -> Column:
+    return F.lower(strip_ws(host))
+
+
 def scan_coverage(web_docs: DataFrame, results: DataFrame, runs: DataFrame, assets: DataFrame) -> DataFrame:
     """Per registered host: how many runs scanned it and when the last of them started.
 
-    Sites without alerts and results with an unusable score count as scanned.
     Each host and run is one row before the joins, so a host that most results
     name weighs no more than its number of runs.
     """
-    host = lambda asset: F.lower(strip_ws(target_host(target_url(asset))))
-    sites = web_docs.select("run_id", F.explode("doc.site").alias("site")).select("run_id", host(F.col("site")["@name"]).alias("asset_host"))
-    scanned = sites.unionByName(results.filter(has_host_and_nvt()).select("run_id", host(host_asset()).alias("asset_host")))
     started = runs.groupBy("run_id").agg(F.max("started_at").alias("started_at"))
-    per_host = (scanned.filter("asset_host is not null").distinct().join(started, "run_id", "left")
-                       .groupBy("asset_host").agg(F.count("run_id").alias("runs"), F.max("started_at").alias("last_scanned_at")))
-    registered = assets.select(F.lower(strip_ws(F.col("asset_host"))).alias("asset_host")).filter("asset_host is not null").distinct()
+    per_host = (scanned_hosts(web_docs, results).join(started, "run_id", "left")
+                .groupBy("asset_host").agg(F.count("run_id").alias("runs"), F.max("started_at").alias("last_scanned_at")))
+    registered = assets.select(_host_name(F.col("asset_host")).alias("asset_host")).filter("asset_host is not null").distinct()
     return registered.join(per_host, "asset_host", "left").select("asset_host", F.coalesce("runs", F.lit(0)).alias("runs"), "last_scanned_at")
+
+
+def refreshed_register(assets: DataFrame, scanned: DataFrame, as_of=None) -> DataFrame:
+    """One current row per host: the latest version of registered ones, and scanned hosts that the register lacks.
+
+    New hosts have no ratings yet, so scoring keeps using its defaults for them.
+    """
+    values = ("criticality", "exposure", "owner", "updated_at")
+    # A version without a time is older than any other.
+    latest = F.max_by(F.struct(*values), F.struct("updated_at")).alias("v")
+    registered = (assets.withColumn("asset_host", _host_name(F.col("asset_host"))).filter("asset_host is not null")
+                  .groupBy("asset_host").agg(latest).select("asset_host", F.lit(False).alias("is_new"), "v.*"))
+    new = scanned.select("asset_host").distinct().join(registered, "asset_host", "left_anti")
+    return registered.unionByName(new.select("asset_host", F.lit(True).alias("is_new"), as_of_col(as_of).alias("updated_at")), allowMissingColumns=True)

@@ -143,15 +143,16 @@ def weighted_priority(df: DataFrame, bounds=WEIGHTED_BOUNDS) -> DataFrame:
     return df.withColumn("weighted_priority", priority_tier("weighted_score", bounds))
 
 
+def due_after(start: Column, tier: Column) -> Column:
+    """The remediation deadline of a tier, counted from ``start``; null for tiers without one."""
+    # A lookup names the tier once; with a CASE the generated code of some jobs outgrows what Java compiles.
+    seconds = F.create_map(*[F.lit(x) for name, window in REMEDIATION_WINDOWS.items() for x in (name, int(window.total_seconds()))])
+    return start + F.make_dt_interval(secs=F.element_at(seconds, tier))
+
+
 def remediation_due(df: DataFrame, as_of=None) -> DataFrame:
     """Add ``scan_time`` (as_of for rows without one) and ``due_at`` by tier."""
     st = F.coalesce(F.col("scan_time"), as_of_col(as_of)) if "scan_time" in df.columns \
         else as_of_col(as_of)
-    out = df.withColumn("scan_time", st)
-    due = None
-    for tier, delta in REMEDIATION_WINDOWS.items():
-        secs = int(delta.total_seconds())
-        val = F.col("scan_time") + F.make_dt_interval(secs=F.lit(secs))
-        due = (F.when if due is None else due.when)(F.col("weighted_priority") == tier, val)
-    return out.withColumn("due_at", due)
+    return df.withColumn("scan_time", st).withColumn("due_at", due_after(F.col("scan_time"), F.col("weighted_priority")))
 

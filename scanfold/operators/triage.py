@@ -7,7 +7,7 @@ valid verdict per finding key at read time.
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from scanfold.functions import strip_ws
+from scanfold.functions import strip_ws, target_host, target_url
 from scanfold.schemas import WEB_SCANNER
 
 FRONT_COLS = ("priority", "risk_score", "severity", "finding_name", "scanner")
@@ -117,6 +117,27 @@ def apply_verdicts(queue: DataFrame, latest: DataFrame) -> DataFrame:
     return out.drop(*[f"_v_{k}" for k in VERDICT_KEY], "_v_status", "_v_command", "_v_evidence")
 
 
+def reuse_verdicts(waiting: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add the ``known_`` columns: the latest result that any run has for the same finding, null without one.
+
+    ``waiting`` findings have no valid verdict in their own run, so all results come from other
+    runs. Failed checks say nothing about a finding and don't count.
+    """
+    key = VERDICT_KEY[1:]
+    status = normalized_status("agent_status")
+    latest = F.max(F.struct("checked_at", "verdict_id", status.alias("status"), "run_id", F.col("agent_evidence").alias("evidence")))
+    known = (verdicts.filter(status.isin(*VALID_STATUSES) & (status != "ERROR")).groupBy(*key).agg(latest.alias("v"))
+             .select(*key, *[F.col(f"v.{c}").alias(f"known_{c}") for c in ("status", "run_id", "verdict_id", "checked_at", "evidence")]))
+    return waiting.join(known, list(key), "left")
+
+
+def checks(findings: DataFrame, order: Column) -> DataFrame:
+    """One check for all findings that one result settles, with their number, the target's host and the ``best`` of ``order``."""
+    host = F.lower(strip_ws(target_host(target_url("asset"))))
+    key = VERDICT_KEY[1:]
+    return findings.groupBy(*key).agg(F.count("*").alias("findings"), F.min(order).alias("best")).select(*key, host.alias("target_host"), "findings", "best")
+
+
 def report_table(df: DataFrame) -> DataFrame:
     """Add ``highlight`` by priority and ``is_verified`` (status contains VERIFIED)."""
     hl = None

@@ -2,22 +2,28 @@
 
 Each pass processes the runs that are ready (``finished_at`` set) and whose
 landed files changed since they were last stored: new runs, and runs that
-received late files. A run's signature (file count, latest arrival, id sum)
-is recorded after its rows are stored; the stored table is partitioned by
-``run_id`` and written with dynamic partition overwrite, so a run's rows are
-replaced as a whole. If a pass stops before its signatures are recorded,
-the next pass recomputes those runs and overwrites the same partitions, so
-restarting never duplicates rows.
+received late files. A pass appends its rows as a new version. Then one file in
+the log names that version as the current one of all its runs, with each run's
+signature (file count, latest arrival, id sum).
+
+Readers take a run's rows from its current version only. So they see a run's old
+rows or its new ones, never a mixture or none, and a pass that stops before its log
+entry has changed nothing: the next pass computes its runs anew.
 """
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scanfold.operators.ranking import with_rank
 from scanfold.plans import stages
+from scanfold.plans.workspace import checkpoint_dir
+from scanfold.schemas import ORDER_COLS
 
 STORED_COLS = ("scanner", "report_id", "pos1", "pos2", "pos3", "run_id", "finding_name",
                "priority", "risk_score", "rank_in_run")
+SIGNATURE = ("n_files", "last_received", "id_sum")
 
 
 def _signatures(web_files: DataFrame, host_files: DataFrame) -> DataFrame:
@@ -28,40 +34,46 @@ def _signatures(web_files: DataFrame, host_files: DataFrame) -> DataFrame:
         F.sum("report_id").alias("id_sum"))
 
 
-def _recorded(spark: SparkSession, log_dir: str) -> DataFrame:
+def _current(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each stored run's current version and signature."""
+    last = F.max_by(F.struct("version", *SIGNATURE), "version")
+    return spark.read.parquet(f"{store_dir}/processed_runs").groupBy("run_id").agg(last.alias("last")).select("run_id", "last.*")
+
+
+def _changed(signatures: DataFrame, store_dir: str) -> DataFrame:
+    """Runs that the store lacks or holds for other files."""
     try:
-        return spark.read.parquet(log_dir).select("run_id", "n_files", "last_received", "id_sum")
+        stored = _current(signatures.sparkSession, store_dir)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return signatures
+    return signatures.join(stored, ["run_id", *SIGNATURE], "left_anti")
 
 
 def ingest_pass(spark: SparkSession, web_files: DataFrame, host_files: DataFrame, rules: DataFrame,
-                runs: DataFrame, store_dir: str, pass_id: int) -> int:
-    """Run one pass; returns the number of runs (re)computed."""
-    table_dir, log_dir = f"{store_dir}/enriched", f"{store_dir}/processed_runs"
+                runs: DataFrame, store_dir: str) -> int:
+    """Run one pass; returns the number of runs (re)computed. One pass at a time may write a store."""
     ready = runs.filter(F.col("finished_at").isNotNull()).select("run_id").distinct()
-    sig = _signatures(web_files, host_files).join(ready, "run_id", "left_semi")
-    done = _recorded(spark, log_dir)
-    todo = sig if done is None else sig.join(
-        done, ["run_id", "n_files", "last_received", "id_sum"], "left_anti")
+    signatures = _signatures(web_files, host_files).join(ready, "run_id", "left_semi")
     # Fix the set of runs for this pass; it drives both the rows and the log.
-    todo = todo.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else todo.cache()
+    checkpoint_dir(spark)
+    todo = _changed(signatures, store_dir).checkpoint(eager=True)
     n = todo.count()
     if n == 0:
         return 0
     keep = todo.select("run_id")
     web = web_files.join(keep, "run_id", "left_semi")
     host = host_files.join(keep, "run_id", "left_semi")
-    enriched = stages.enriched_rows(spark, web, host, rules)
-    ranked = with_rank(enriched, stages.rank_order(), name="rank_in_run", group=["run_id"])
-    (ranked.select(*STORED_COLS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table_dir))
-    (todo.withColumn("pass_id", F.lit(int(pass_id)).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("pass_id").parquet(log_dir))
+    narrow = stages.enriched_rows(spark, web, host, rules).select(*dict.fromkeys([*ORDER_COLS, *STORED_COLS[:-1]]))
+    ranked = with_rank(narrow, stages.rank_order(), name="rank_in_run", group=["run_id"])
+    version = time.time_ns()
+    ranked.select(*STORED_COLS).write.parquet(f"{store_dir}/enriched/version={version}")
+    todo.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{store_dir}/processed_runs")
     return n
 
 
 def read_stored(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{store_dir}/enriched").select(*STORED_COLS)
+    """The current rows of all stored runs."""
+    current = _current(spark, store_dir).select("run_id", "version")
+    return spark.read.parquet(f"{store_dir}/enriched").join(current, ["run_id", "version"]).select(*STORED_COLS)

@@ -8,13 +8,15 @@ Jobs that store a table write it under the session's checkpoint directory
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scanfold.functions import canonical_severity as canonical_severity_col
 from scanfold.functions import target_host, target_url
 from scanfold.operators import history, summaries as S
-from scanfold.operators.dedup import dedup_findings as dedup_merged, dedup_web as dedup_web_rows
-from scanfold.operators.dedup import union_findings as union_rows
+from scanfold.operators.dedup import dedup_web as dedup_web_rows
+from scanfold.operators.dedup import (
+    STAGE_COUNTS, WEB_DEDUP_KEY, first_with_sums, merged_with_counts, stage_totals, union_findings as union_rows,
+)
 from scanfold.operators.host import HOST_FINDING_COLS, host_asset, host_findings as host_rows_of
 from scanfold.operators.host import host_results
 from scanfold.operators.ranking import with_rank
@@ -24,8 +26,8 @@ from scanfold.operators.scoring import (
     weighted_priority as weighted_priority_of, weighted_risk as weighted_risk_of,
 )
 from scanfold.operators.triage import (
-    apply_verdicts as apply_verdicts_to, front_columns as front, latest_verdicts,
-    report_order as report_sort_order, report_table as report_table_of, validation_queue as queue_of,
+    WAITING, apply_verdicts as apply_verdicts_to, checks as checks_of, front_columns as front, latest_verdicts,
+    report_order as report_sort_order, report_table as report_table_of, reuse_verdicts as reuse_verdicts_for, validation_queue as queue_of,
     verification_route as route_of,
 )
 from scanfold.operators.web import (
@@ -35,10 +37,11 @@ from scanfold.operators.web import (
 from scanfold.plans import stages
 from scanfold.plans.stages import Sources, rank_order
 from scanfold.plans.verdict_store import read_verdict_state, record_verdict_batch
-from scanfold.plans.workspace import new_version, publish, work_dir
-from scanfold.schemas import ORDER_COLS, ROW_KEY, WEB_SCANNER
+from scanfold.plans.workspace import new_version, replace_result, results_dir, work_dir
+from scanfold.schemas import ORDER_COLS, ROW_KEY
 from scanfold.sources import csv_exchange
-from scanfold.sources.reports import REJECT_REASON, as_of_col, host_documents, web_documents
+from scanfold.sources.reports import as_of_col, host_documents, web_documents
+from scanfold.sources.rule_file import read_rules
 
 KEY = list(ROW_KEY)
 WEB_KEY = ["report_id", "pos1", "pos2", "pos3"]
@@ -63,6 +66,12 @@ def _write_read(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
+def _replaced(df: DataFrame, folder: str) -> DataFrame:
+    """Make ``df`` the current version of a kept result and return it read back."""
+    path = replace_result(df.sparkSession, folder, df.write.parquet)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _web(src: Sources) -> DataFrame:
     return stages.web_rows(src.web_files())
 
@@ -169,29 +178,10 @@ def dedup_findings(spark: SparkSession, base_dir: str) -> DataFrame:
         *KEY, "run_id", "asset", "url_or_port", "finding_name", "severity")
 
 
-def _observed_stages(src: Sources):
-    """Merged rows with observations counting every ingest stage in the same job."""
-    obs = {k: Observation(k) for k in ("web_rows", "web_dedup", "host_rows", "merged")}
-    one = F.count(F.lit(1)).alias("n")
-    web = _web(src).observe(obs["web_rows"], one)
-    wd = dedup_web_rows(web).observe(obs["web_dedup"], one)
-    host = _host(src).observe(obs["host_rows"], one)
-    merged = dedup_merged(union_rows(wd, host)).observe(obs["merged"], one)
-    return merged, obs
-
-
-def _stage_counts_df(spark, obs) -> DataFrame:
-    n = {k: int(o.get.get("n", 0) or 0) for k, o in obs.items()}
-    n["union"] = n["web_dedup"] + n["host_rows"]
-    order = ("web_rows", "web_dedup", "host_rows", "union", "merged")
-    return spark.createDataFrame([(k, n[k]) for k in order], "stage string, rows bigint")
-
-
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows at each ingest stage, counted while one pass runs the whole ingest."""
-    merged, obs = _observed_stages(Sources(spark, base_dir))
-    merged.write.format("noop").mode("overwrite").save()
-    return _stage_counts_df(spark, obs)
+    """Rows at each ingest stage; every row carries the number of earlier rows that it stands for."""
+    src = Sources(spark, base_dir)
+    return stage_totals(merged_with_counts(_web(src), _host(src)))
 
 
 ENRICHED_STORE_COLS = (*stages.ENRICHED_COLS, "src", "file_path", "cve", "cvss", "scan_time",
@@ -212,12 +202,7 @@ def _store_with_quarantine(spark, rows: DataFrame, out: str, cols, partition_by=
     """One write of finding rows and their reject rows: ``out/ingest/kind=finding``
     holds the findings (partitioned by ``partition_by``), ``kind=reject`` the
     quarantine. Returns the stored findings."""
-    reason = F.col(REJECT_REASON)
-    both = rows.select(
-        *cols, F.when(reason.isNull(), F.lit("finding")).otherwise(F.lit("reject")).alias("kind"),
-        F.when(F.col("scanner") == WEB_SCANNER, F.lit("web")).otherwise(F.lit("host")).alias("reject_source"),
-        F.when(reason == "invalid_severity", F.col("pos1")).alias("reject_pos"),
-        reason.alias("reject_reason"))
+    both = stages.with_kind(rows, *cols)
     ingest = f"{out}/ingest"
     _write_read(both, ingest, partition_by=["kind", *partition_by])
     return _read_or_empty(spark, f"{ingest}/kind=finding", both.drop("kind").schema).select(*cols)
@@ -230,32 +215,25 @@ def process_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     findings as reject rows (each its own dedup key) and one write stores
     both, partitioned by ``kind`` and ``run_id``: ``ingest/kind=finding`` is
     the enriched table partitioned by run_id, ``ingest/kind=reject`` the
-    quarantine. Stage counts, which leave rejects out, are observed during
-    that write. The stored findings are then ranked.
+    quarantine. Each finding carries how many rows of the earlier stages it stands
+    for, so the stage counts are sums over the stored table. The stored findings are then ranked.
     """
     src = Sources(spark, base_dir)
     out = work_dir(spark, "process_reports")
-    obs = {k: Observation(k) for k in ("web_rows", "web_dedup", "host_rows", "merged")}
-    one = F.count_if(F.col(REJECT_REASON).isNull()).alias("n")
-    web = stages.web_rows_with_rejects(src.web_files()).observe(obs["web_rows"], one)
-    wd = dedup_web_rows(web).observe(obs["web_dedup"], one)
-    host = stages.host_rows_with_rejects(src.host_files()).observe(obs["host_rows"], one)
-    merged = dedup_merged(union_rows(wd, host)).observe(obs["merged"], one)
+    merged = merged_with_counts(stages.web_rows_with_rejects(src.web_files()), stages.host_rows_with_rejects(src.host_files()))
     enriched = score(stages.mapped_rows(spark, merged, src.rules()))
-    stored = _store_with_quarantine(spark, enriched, out, ENRICHED_STORE_COLS, partition_by=["run_id"])
-    _stage_counts_df(spark, obs).write.mode("overwrite").parquet(f"{out}/stage_counts")
+    stored = _store_with_quarantine(spark, enriched, out, [*ENRICHED_STORE_COLS, *STAGE_COUNTS], partition_by=["run_id"])
+    stage_totals(stored).write.mode("overwrite").parquet(f"{out}/stage_counts")
     shown = ["run_id", "asset", "url_or_port", "finding_name", "severity", "cwe", "rule_id", "attack_tactic",
              "attack_technique_id", "attack_confidence", "needs_review", "severity_normalized", "risk_score", "priority"]
-    return with_rank(_needed(stored, *shown), rank_order()).select(*KEY, *shown, "rank")
+    return with_rank(_needed(stored, *shown), rank_order(), stored=True).select(*KEY, *shown, "rank")
 
 
 def stored_quarantine(spark: SparkSession, job: str = "process_reports") -> DataFrame:
     """The quarantine rows stored by this application's run of ``job``."""
     path = f"{work_dir(spark, job)}/ingest/kind=reject"
     schema = "reject_source string, report_id bigint, reject_pos int, reject_reason string"
-    return _read_or_empty(spark, path, schema).select(
-        F.col("reject_source").alias("source"), "report_id",
-        F.col("reject_pos").cast("int").alias("result_pos"), F.col("reject_reason").alias("reason"))
+    return stages.quarantined(_read_or_empty(spark, path, schema))
 
 
 def ingest_web_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,6 +329,16 @@ def review_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return _mapped(spark, Sources(spark, base_dir)).select(*KEY, "attack_confidence", "needs_review")
 
 
+def remap_with_rules(spark: SparkSession, base_dir: str, rules_file: str) -> DataFrame:
+    """Each finding's labels under the rule table and under an edited rules file (YAML), to see what an edit moves."""
+    src = Sources(spark, base_dir)
+    labels = {"tactic": "attack_tactic", "technique_id": "attack_technique_id", "confidence": "attack_confidence"}
+    edited = compile_rules(spark, read_rules(spark, rules_file))
+    before = _mapped(spark, src).select(*KEY, "finding_name", "cwe", "cve", *[F.col(c).alias(f"old_{name}") for name, c in labels.items()])
+    return edited.apply(before).select(
+        *KEY, *[f"old_{name}" for name in labels], F.col("rule_id").alias("new_entry"), *[F.col(c).alias(f"new_{name}") for name, c in labels.items()])
+
+
 def rule_shadowing(spark: SparkSession, base_dir: str) -> DataFrame:
     src = Sources(spark, base_dir)
     rs = compile_rules(spark, src.rules())
@@ -576,20 +564,15 @@ def top_techniques(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 def web_parse_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Web ingest summary from one pass over the web reports.
 
-    The deduplicated rows are stored once; the extracted and deduplicated
-    counts are observed during that write, and every section reads the
-    stored rows, so the reports are parsed once.
+    The deduplicated rows are stored once, each with the number of extracted
+    rows that it stands for, and every section reads the stored rows.
     """
     from scanfold.functions.text import WEB_LEVELS
-    src = Sources(spark, base_dir)
-    obs = {k: Observation(k) for k in ("extracted", "deduplicated")}
-    one = F.count(F.lit(1)).alias("n")
-    wd = dedup_web_rows(_web(src).observe(obs["extracted"], one)).observe(obs["deduplicated"], one)
-    wd = _write_read(wd.select(*ORDER_COLS, "finding_name", "severity", "asset"),
+    wd = first_with_sums(_web(Sources(spark, base_dir)), WEB_DEDUP_KEY, {"extracted": F.lit(1).cast("long")})
+    wd = _write_read(wd.select(*ORDER_COLS, "finding_name", "severity", "asset", "extracted"),
                      work_dir(spark, "web_parse_summary", "web_dedup"))
-    stage = spark.createDataFrame(
-        [(k, int(obs[k].get.get("n", 0) or 0)) for k in ("extracted", "deduplicated")],
-        "label string, rows bigint")
+    size = lambda label, rows: F.struct(F.lit(label).alias("label"), F.coalesce(rows, F.lit(0)).alias("rows"))
+    stage = wd.agg(F.array(size("extracted", F.sum("extracted")), size("deduplicated", F.count("*"))).alias("sizes")).select(F.inline("sizes"))
     sev = S.level_counts(wd, "severity", WEB_LEVELS, with_pct=True)
     assets = wd.agg(F.count_distinct(F.coalesce(F.col("asset"), F.lit(""))).alias("rows")) \
         .withColumn("label", F.lit("assets"))
@@ -656,9 +639,7 @@ def write_findings(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     A rerun with the same ``out_dir`` replaces its current version, in any session.
     """
     enriched = front(_enriched(spark, Sources(spark, base_dir)).select(*SCORE_COLS))
-    path = new_version(out_dir or work_dir(spark, "write_findings"))
-    csv_exchange.write_csv(enriched, path)
-    publish(spark, path)
+    path = replace_result(spark, out_dir or results_dir(spark, "write_findings"), lambda version: csv_exchange.write_csv(enriched, version))
     return csv_exchange.read_csv(spark, path, enriched.schema).select(*CSV_COLS)
 
 
@@ -714,6 +695,23 @@ def record_verdicts(spark: SparkSession, base_dir: str, store_dir: str | None =
     return read_verdict_state(spark, store)
 
 
+def _reused(spark, src: Sources) -> DataFrame:
+    return reuse_verdicts_for(_applied(spark, src).filter(F.col("agent_status") == WAITING), src.verdicts())
+
+
+def reuse_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings that wait for verification, with the latest result for the same finding in another run."""
+    return _reused(spark, Sources(spark, base_dir)).select(
+        *KEY, "known_status", "known_run_id", "known_verdict_id", "known_checked_at", "known_evidence")
+
+
+def plan_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outstanding checks, one for equal findings of all runs, in waves that never hit a target twice at once."""
+    open_findings = _reused(spark, Sources(spark, base_dir)).filter(F.col("known_status").isNull())
+    checks = checks_of(open_findings, _ranked_first())
+    return with_rank(checks, [F.col("best")], name="wave", group=["target_host"]).drop("best")
+
+
 def verdict_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys whose valid verdicts at the same check time disagree."""
     from scanfold.operators.triage import verdict_conflicts as conflicts_of
@@ -747,10 +745,7 @@ def export_report(spark: SparkSession, base_dir: str, out_dir: str | None = None
         *KEY, "finding_name", "asset", "url_or_port", "priority", "risk_score", "attack_technique_id",
         "agent_status", "highlight", "is_verified", "rank")
     # Ranked partitions are in report order already.
-    path = new_version(out_dir or work_dir(spark, "export_report"))
-    written = _write_read(rep, path)
-    publish(spark, path)
-    return written
+    return _replaced(rep, out_dir or results_dir(spark, "export_report"))
 
 
 def urgent_findings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -804,6 +799,32 @@ def finding_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.finding_lifecycle(_write_read(seen, work_dir(spark, "finding_lifecycle")), src.runs())
 
 
+def ticket_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scans at which a problem's ticket is opened, closed or reopened."""
+    src = Sources(spark, base_dir)
+    found = _enriched(spark, src).select("scanner", "asset", "url_or_port", "finding_name", "run_id", "priority")
+    # Stored, as scans and problems both come from it.
+    return history.ticket_actions(_write_read(found, work_dir(spark, "ticket_actions")), src.runs())
+
+
+def sla_report(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per weighted tier and month: problems remediated in time, late, overdue or still running."""
+    src = Sources(spark, base_dir)
+    found = _weighted(spark, src).select("scanner", "asset", "url_or_port", "finding_name", "run_id", F.col("weighted_priority").alias("priority"))
+    return history.sla_report(history.ticket_actions(_write_read(found, work_dir(spark, "sla_report")), src.runs()), as_of)
+
+
+def refresh_asset_register(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Store a register with one current row per host, scanned hosts that the given one lacks included.
+
+    A rerun with the same ``out_dir`` replaces its current version. The given register stays as it is.
+    """
+    from scanfold.operators.runs import refreshed_register, scanned_hosts
+    src = Sources(spark, base_dir)
+    scanned = scanned_hosts(web_documents(src.web_files()), host_results(host_documents(src.host_files())))
+    return _replaced(refreshed_register(src.assets(), scanned, as_of), out_dir or results_dir(spark, "refresh_asset_register"))
+
+
 def cve_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assets that carry each CVE id, with worst score and last sighting."""
     src = Sources(spark, base_dir)
@@ -815,6 +836,9 @@ def check_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.check_reliability(_applied(spark, Sources(spark, base_dir)))
 
 
-def siem_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the findings with their verification result as flat events."""
-    return _write_read(history.siem_rows(_applied(spark, Sources(spark, base_dir))), work_dir(spark, "siem_export"))
+def siem_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the findings with their verification result as flat events.
+
+    A rerun with the same ``out_dir`` replaces its current version, in any session.
+    """
+    return _replaced(history.siem_rows(_applied(spark, Sources(spark, base_dir))), out_dir or results_dir(spark, "siem_export"))

@@ -12,9 +12,9 @@ from scanfold.operators.host import bad_severity, host_findings, host_results
 from scanfold.operators.rules import compile_rules
 from scanfold.operators.scoring import score
 from scanfold.operators.web import web_findings
-from scanfold.schemas import ORDER_COLS
+from scanfold.schemas import ORDER_COLS, WEB_SCANNER
 from scanfold.sources.reports import (
-    FILE_COLS, host_documents, host_documents_with_rejects, parse_host_reports, parse_web_reports,
+    FILE_COLS, REJECT_REASON, host_documents, host_documents_with_rejects, parse_host_reports, parse_web_reports,
     web_documents, web_documents_with_rejects,
 )
 from scanfold.sources.tables import read_table
@@ -71,6 +71,22 @@ def host_rows_with_rejects(host_files: DataFrame, as_of=None) -> DataFrame:
     return host_findings(host_results(host_documents_with_rejects(host_files, as_of)))
 
 
+def with_kind(rows: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` of findings and rejects, with ``kind`` to store them apart and what the quarantine needs."""
+    reason = F.col(REJECT_REASON)
+    return rows.select(
+        *cols, F.when(reason.isNull(), F.lit("finding")).otherwise(F.lit("reject")).alias("kind"),
+        F.when(F.col("scanner") == WEB_SCANNER, F.lit("web")).otherwise(F.lit("host")).alias("reject_source"),
+        F.when(reason == "invalid_severity", F.col("pos1")).alias("reject_pos"),
+        reason.alias("reject_reason"))
+
+
+def quarantined(stored: DataFrame) -> DataFrame:
+    """``source, report_id, result_pos, reason`` of stored reject rows."""
+    return stored.select(F.col("reject_source").alias("source"), "report_id",
+                         F.col("reject_pos").cast("int").alias("result_pos"), F.col("reject_reason").alias("reason"))
+
+
 def host_rows(host_files: DataFrame, as_of=None) -> DataFrame:
     return host_findings(host_results(host_documents(host_files, as_of)))
 

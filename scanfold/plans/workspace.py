@@ -8,12 +8,14 @@ is required.
 
 Results that outlive a session go to a folder that the caller names. A rerun
 writes a new version beside the old ones and then names it in the folder's
-``versions`` table. So readers see the old or the new result, never a mixture,
-and no job removes what an earlier one wrote.
+``versions`` table. So readers see the old or the new result, never a mixture.
+Then the versions that this process wrote before are removed. Those of earlier
+processes stay: the library removes nothing but its own files.
 """
 
 import tempfile
 import time
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,29 @@ def new_version(folder: str) -> str:
     return f"{folder.rstrip('/')}/{time.time_ns()}"
 
 
+def results_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its result if the caller names no folder: the same place in every session."""
+    return "/".join([(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/"), "results", name])
+
+
+_written: dict[str, str] = {}
+
+
+def replace_result(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Write a new version by ``write(path)``, make it the current one and remove this process's last one.
+
+    Returns the new version's path. Rows that were read from the removed version lazily can't be read again.
+    """
+    version = new_version(folder)
+    write(version)
+    publish(spark, version)
+    old, _written[folder] = _written.get(folder), version
+    if old:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return version
+
+
 def publish(spark: SparkSession, version: str) -> None:
     """Make a completely written version the current one of its folder."""
     folder, name = version.rsplit("/", 1)

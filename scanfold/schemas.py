@@ -53,7 +53,7 @@ HOST_RESULT = T.StructType([
 ])
 HOST_DOCUMENT = T.StructType([
     T.StructField("is_valid", T.BooleanType()),
-    T.StructField("scan_start", S),
+    T.StructField("scan_start", T.TimestampType()),
     T.StructField("results", T.ArrayType(HOST_RESULT)),
 ])
 

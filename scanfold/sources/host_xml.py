@@ -5,7 +5,9 @@ paths only. So each document is parsed as a whole in the scan's task, in Arrow
 batches, and leaves it as typed results.
 """
 
+import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from scanfold.schemas import HOST_DOCUMENT
 
 DOCUMENTS_PER_BATCH = 64
+_TIME = re.compile(r"[\dW-]+([T ][\d:.,]+(Z|[+-][\d:]+)?)?")
 
 
 def listed_results(root: ElementTree.Element) -> Iterator[ElementTree.Element]:
@@ -46,6 +49,16 @@ def _result(result: ElementTree.Element) -> dict:
             "refs": [{"type": ref.get("type"), "id": ref.get("id")} for ref in nvt.iterfind("refs/ref")]}}
 
 
+def iso_time(text: str | None) -> datetime | None:
+    """An ISO-8601 date or date and time as UTC, which is also the zone of a text without one; null if it is neither."""
+    text = (text or "").strip()
+    try:
+        time = datetime.fromisoformat(text) if _TIME.fullmatch(text) else None
+        return time and (time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc))
+    except (ValueError, OverflowError):
+        return None
+
+
 def read_document(body: str | None) -> dict:
     """``is_valid``, ``scan_start`` and ``results`` of one document; only well-formed XML is valid."""
     try:
@@ -53,7 +66,7 @@ def read_document(body: str | None) -> dict:
     except ElementTree.ParseError:
         return {"is_valid": False, "scan_start": None, "results": None}
     start = next(root.iter("scan_start"), None)
-    return {"is_valid": True, "scan_start": None if start is None else start.text,
+    return {"is_valid": True, "scan_start": None if start is None else iso_time(start.text),
             "results": [_result(r) for r in listed_results(root)]}
 
 

@@ -31,7 +31,8 @@ def parse_web_reports(files: DataFrame) -> DataFrame:
 
     The parser stops at the end of the first value. So each body is parsed as the
     only element of a list, where text after the object is an error or one more
-    element. A field of another type than declared reads as null.
+    element. A body that closes this list adds a key beside it, so the keys are counted too.
+    A field of another type than declared reads as null.
 
     The parse runs inside a generator (``inline`` over a one-element array):
     Catalyst neither inlines a generator's output into later filters and
@@ -39,7 +40,8 @@ def parse_web_reports(files: DataFrame) -> DataFrame:
     never repeat the parse.
     """
     listed = F.concat(F.lit('{"reports":['), F.col("body"), F.lit("]}"))
-    parsed = files.select(*files.columns, F.inline(F.array(F.from_json(listed, _ONE_REPORT, _JSON_OPTS))))
+    whole = F.when(F.size(F.json_object_keys(listed)) == 1, listed)
+    parsed = files.select(*files.columns, F.inline(F.array(F.from_json(whole, _ONE_REPORT, _JSON_OPTS))))
     return (parsed.withColumn("doc", F.when(F.size("reports") == 1, F.get("reports", F.lit(0)))).drop("reports")
                   .withColumn("is_valid", F.col("doc").isNotNull()))
 
@@ -55,20 +57,15 @@ def web_documents(files: DataFrame) -> DataFrame:
             .filter("is_valid").select(*FILE_COLS, "doc"))
 
 
-def report_scan_time(scan_start: Column, as_of=None) -> Column:
-    """The text of a host report's ``scan_start`` as a UTC timestamp, else ``as_of``."""
-    text = F.trim(scan_start)
-    # Text without a zone is UTC, whatever the session's zone.
-    zoned = (F.when(text.rlike(r":\d\d.*(Z|[+-]\d\d(:?\d\d)?)$"), text)
-             .when(text.contains(":"), F.concat(text, F.lit("Z")))
-             .otherwise(F.concat(text, F.lit("T00:00:00Z"))))
-    return F.coalesce(zoned.try_cast("timestamp"), as_of_col(as_of))
+def report_scan_time(as_of=None) -> Column:
+    """When a parsed host report says that its scan began, else ``as_of``."""
+    return F.coalesce("scan_start", as_of_col(as_of))
 
 
 def host_documents(files: DataFrame, as_of=None) -> DataFrame:
     """Well-formed host reports: file columns, ``results`` array and ``scan_time``."""
     parsed = parse_host_reports(files.select(*FILE_COLS, "body")).filter("is_valid")
-    return parsed.select(*FILE_COLS, "results", report_scan_time(F.col("scan_start"), as_of).alias("scan_time"))
+    return parsed.select(*FILE_COLS, "results", report_scan_time(as_of).alias("scan_time"))
 
 
 REJECT_REASON = "_reason"
@@ -87,5 +84,5 @@ def host_documents_with_rejects(files: DataFrame, as_of=None) -> DataFrame:
     """Every host file after one parse: ``results`` and ``scan_time`` for a
     well-formed report, else null results and ``_reason`` = 'invalid_document'."""
     parsed = parse_host_reports(files.select(*FILE_COLS, "body"))
-    return parsed.select(*FILE_COLS, "results", report_scan_time(F.col("scan_start"), as_of).alias("scan_time"),
+    return parsed.select(*FILE_COLS, "results", report_scan_time(as_of).alias("scan_time"),
                          F.when(~F.col("is_valid"), F.lit("invalid_document")).alias(REJECT_REASON))

@@ -1,11 +1,11 @@
 """Streaming ingest of landed report files into the merged findings table.
 
 Landed files (one row per report, as in the landing tables) are read as a
-file stream. Each micro-batch is parsed, its unusable inputs are written to
-the quarantine table, and its rows are reduced to the batch's candidates:
-the first web row per web dedup key and the first host row per merged key.
-Candidates are stored under the batch id with dynamic partition overwrite,
-so a replayed batch (after a restart from the checkpoint) replaces itself.
+file stream. Each micro-batch is parsed once, and its rows are reduced to the
+batch's candidates: the first web row per web dedup key and the first host row per
+merged key. Unusable inputs travel with them as reject rows. One write stores both
+under the batch id with dynamic partition overwrite, so a replayed batch (after
+a restart from the checkpoint) replaces itself.
 
 "First" is decided by input order (file path, positions), not arrival
 order: the first row of a key over all files is the first among the
@@ -23,28 +23,25 @@ from scanfold.schemas import REPORT_FILES
 MERGED_COLS = ("scanner", "report_id", "pos1", "pos2", "pos3", "run_id", "asset", "url_or_port",
                "finding_name", "severity")
 _CANDIDATE_COLS = ("src", "file_path", *MERGED_COLS)
+_CANDIDATES = ("src int, file_path string, scanner string, report_id bigint, pos1 int, pos2 int, pos3 int, run_id string, "
+               "asset string, url_or_port string, finding_name string, severity string")
 
 
-def _store(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _store(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's candidates and rejects side by side in one write, so each report is parsed once."""
+    (stages.with_kind(rows, *_CANDIDATE_COLS).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "kind").parquet(path))
 
 
 def web_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("report_id", "run_id", "file_path", "received_at", "body")
-        _store(stages.rejected_inputs(files, files.limit(0)), f"{out_dir}/rejected_inputs/web", batch_id)
-        cand = dedup_web(stages.web_rows(files)).select(*_CANDIDATE_COLS)
-        _store(cand, f"{out_dir}/web_candidates", batch_id)
+        _store(dedup_web(stages.web_rows_with_rejects(batch)), f"{out_dir}/web", batch_id)
     return handle
 
 
 def host_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("report_id", "run_id", "file_path", "received_at", "body")
-        _store(stages.rejected_inputs(files.limit(0), files), f"{out_dir}/rejected_inputs/host", batch_id)
-        cand = dedup_findings(stages.host_rows(files)).select(*_CANDIDATE_COLS)
-        _store(cand, f"{out_dir}/host_candidates", batch_id)
+        _store(dedup_findings(stages.host_rows_with_rejects(batch)), f"{out_dir}/host", batch_id)
     return handle
 
 
@@ -63,23 +60,24 @@ def start(spark: SparkSession, web_landing: str, host_landing: str, out_dir: str
     return queries
 
 
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
+def _stored(spark: SparkSession, out_dir: str, source: str, kind: str) -> DataFrame:
+    """The stored rows of one source and kind; empty before the first batch."""
+    schema = stages.with_kind(spark.createDataFrame([], f"{_CANDIDATES}, _reason string"), *_CANDIDATE_COLS).schema
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        return spark.read.schema(schema).parquet(f"{out_dir}/{source}").filter(F.col("kind") == kind)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
 
 
 def merged_findings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The merged findings table over every batch stored so far."""
-    web = _read_or_empty(spark, f"{out_dir}/web_candidates")
-    host = _read_or_empty(spark, f"{out_dir}/host_candidates")
-    parts = [p for p in (dedup_web(web) if web is not None else None, host) if p is not None]
-    if not parts:
-        schema = "scanner string, report_id bigint, pos1 int, pos2 int, pos3 int, run_id string, " \
-                 "asset string, url_or_port string, finding_name string, severity string"
-        return spark.createDataFrame([], schema)
-    merged = parts[0] if len(parts) == 1 else union_findings(parts[0], parts[1])
-    return dedup_findings(merged).select(*MERGED_COLS)
+    web, host = (_stored(spark, out_dir, source, "finding").select(*_CANDIDATE_COLS) for source in ("web", "host"))
+    return dedup_findings(union_findings(dedup_web(web), host)).select(*MERGED_COLS)
+
+
+def rejected_inputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine over every batch stored so far."""
+    web, host = (_stored(spark, out_dir, source, "reject") for source in ("web", "host"))
+    return stages.quarantined(web.unionByName(host))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from scanfold.operators import history as H
+from scanfold.operators.triage import reuse_verdicts
 
 DAYS = [datetime(2026, 3, d, 23, 30) for d in (1, 2, 3, 4)]
 
@@ -56,3 +57,29 @@ def test_export_ports(spark):
     table = spark.createDataFrame(rows, "scanner string, pos1 int, url_or_port string")
     found = {r.pos1: r.port for r in table.select("pos1", H._port().alias("port")).collect()}
     assert found == dict(enumerate(texts.values())) | {90: 443, 91: None}
+
+
+def test_tickets_follow_a_problem(spark):
+    """Actions of a problem seen in scans 0 and 2 of four, and of one that is always there."""
+    seen = [("OpenVAS", "a", "22/tcp", "back", r, p) for r, p in (("r0", "P3"), ("r0", "P1"), ("r2", "P2"), ("open", "P1"))]
+    seen += [("OpenVAS", "a", "22/tcp", "always", f"r{i}", "P4") for i in range(4)] + [("ZAP", None, "http://x/1", "page", "r3", "P2")]
+    table = spark.createDataFrame(seen, "scanner string, asset string, url_or_port string, finding_name string, run_id string, priority string")
+    actions = H.ticket_actions(table, runs(spark))
+    assert {tuple(r)[3:] for r in actions.collect()} == {
+        ("back", "r0", DAYS[0], "open", "P1"), ("back", "r1", DAYS[1], "close", None), ("back", "r2", DAYS[2], "reopen", "P2"), ("back", "r3", DAYS[3], "close", None),
+        ("always", "r0", DAYS[0], "open", "P4"), ("page", "r3", DAYS[3], "open", "P2")}
+    # The first ended exactly by its deadline, the second in time, the third's deadline of a week isn't over.
+    month = date(2026, 3, 1)
+    assert {tuple(r) for r in H.sla_report(actions, datetime(2026, 3, 5)).collect()} == {("P1", month, 1, 1, 0, 0, 0, 1.0), ("P2", month, 2, 1, 0, 0, 1, 1.0)}
+    assert {tuple(r)[5] for r in H.sla_report(actions, datetime(2026, 3, 12)).collect() if r.tier == "P2"} == {1}
+
+
+def test_known_results_of_other_runs(spark):
+    key = "run_id string, scanner string, asset string, url_or_port string, finding_name string"
+    waiting = spark.createDataFrame([("r9", "ZAP", "a", "u", "x"), ("r9", "ZAP", "a", None, "x"), ("r9", "ZAP", "A", "u", "x")], key)
+    results = [(1, "r1", "u", DAYS[0], " reproduced ", "old"), (2, "r2", "u", DAYS[1], "NOT_REPRODUCED", "new"), (3, "r3", "u", DAYS[2], "ERROR", None),
+               (4, "r4", "u", DAYS[3], "PENDING", None), (5, "r5", None, DAYS[3], "REPRODUCED", None)]
+    verdicts = spark.createDataFrame([(run, "ZAP", "a", url, "x", i, at, status, None, evidence) for i, run, url, at, status, evidence in results],
+                                     f"{key}, verdict_id long, checked_at timestamp, agent_status string, agent_command string, agent_evidence string")
+    found = {(r.asset, r.url_or_port): (r.known_status, r.known_run_id, r.known_verdict_id, r.known_evidence) for r in reuse_verdicts(waiting, verdicts).collect()}
+    assert found == {("a", "u"): ("NOT_REPRODUCED", "r2", 2, "new"), ("a", None): (None,) * 4, ("A", "u"): (None,) * 4}

@@ -5,17 +5,23 @@ All rows and documents are made up for the tests.
 
 import hashlib
 import re
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
+import yaml
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from scanfold.operators.rules import to_java_regex
+import builders
+from scanfold.operators.rules import compile_rules, to_java_regex
 from scanfold.operators.scoring import RiskWeights, read_weights
 from scanfold.plans import jobs
-from scanfold.plans.workspace import current_version
+from scanfold.plans.workspace import current_version, results_dir
+from scanfold.schemas import INPUT_TABLES
 from scanfold.sources.report_folder import land_report_folder
-from scanfold.sources.reports import parse_web_reports
+from scanfold.sources.reports import DEFAULT_AS_OF, host_documents, parse_web_reports
+from scanfold.sources.rule_file import FIELDS, read_rules
 
 
 def by_place(rows, *columns):
@@ -24,20 +30,68 @@ def by_place(rows, *columns):
 
 def test_web_body_is_one_json_object(spark):
     valid = ['{}', ' \n{"site": null}\n', '{"site": [{"@name": "a", "alerts": ""}]}', '{"site": {"@name": "a"}}']
-    invalid = ['{} x', '{} {}', '{},{}', '{}]', "{'site': []}", '[{}]', 'null', '3', '', ' ', '{"site": [', None]
+    invalid = ['{} x', '{} {}', '{},{}', '{}]', "{'site': []}", '[{}]', '{}], "x": [{}', 'null', '3', '', ' ', '{"site": [', None]
     files = spark.createDataFrame(list(enumerate(valid + invalid)), "report_id int, body string")
     found = {r.report_id: r for r in parse_web_reports(files).collect()}
     assert [found[i].is_valid for i in range(len(found))] == [True] * len(valid) + [False] * len(invalid)
     assert found[2].doc.site[0]["@name"] == "a" and found[2].doc.site[0].alerts is None
 
 
-@pytest.mark.parametrize("pattern", ["[[]x", "a{,3}b$", "[a&&b]+$", r"[]\]]x", r"[^]&]\[", r"(?P<q>x)[\[&](?P=q)", r"a\Z", r"\{,3}"])
+@pytest.mark.parametrize("pattern", ["[[]x", "a{,3}b$", "[a&&b]+$", r"[]\]]x", r"[^]&]\[", r"(?P<q>x)[\[&](?P=q)", r"a\Z", r"\{,3}", r"(?#web)b(?#a \(note)$", r"[(?#]x"])
 def test_patterns_mean_the_same_in_java(spark, pattern):
     texts = ["[x", "x", "aaab", "aaaab", "b", "&", "ab&", "]x", "a[", "&[", "][", "x[x", "x&x", "a", "a\n", "{,3}", ""]
     found = spark.createDataFrame([(t,) for t in texts], "t string").filter(F.col("t").rlike(to_java_regex(pattern))).collect()
     assert [r.t for r in found] == [t for t in texts if re.search(pattern, t)]
 
 
+def test_rules_match_by_patterns_that_java_lacks(spark):
+    """Conditionals run in Python; a pattern that no dialect knows never matches."""
+    patterns = {1: ("finding_name", r"^(<)?xss(?(1)>|$)"), 2: ("finding_name", "(?#note)XSS"), 3: ("finding_name", "(?(9)a|b"), 4: ("cve", r"/(c)?ve(?(1)-1|-2)/")}
+    rules = spark.createDataFrame([(i, kind, p, "T", None, None, None, None) for i, (kind, p) in patterns.items()], INPUT_TABLES["mapping_rules"])
+    rows = [("<XSS>", "CVE-1"), ("xss", "ve-2, CVE-1"), ("<xss", "x, CVE-1"), (None, None)]
+    table = spark.createDataFrame(rows, "finding_name string, cve string").withColumn("cwe", F.lit(None).cast("string"))
+    matcher = compile_rules(spark, rules)
+    found = {r.finding_name: r.ids for r in table.select("finding_name", matcher.matched_ids(matcher.rules).alias("ids")).collect()}
+    assert found == {"<XSS>": [1, 2, 4], "xss": [1, 2, 4], "<xss": [2], None: []}
+    each = table.select("finding_name", matcher.matched_ids(matcher.of_type("cve_regex"), per_id=True).alias("ids")).collect()
+    assert {r.finding_name: r.ids for r in each} == {"<XSS>": [4], "xss": [4], "<xss": [4], None: []}
+
+
+ISO_TIMES = {
+    "2026-02-03T04:05:06Z": (3, 4, 5, 6), "2026-02-03T04:05Z": (3, 4, 5, 0), "20260203T040506Z": (3, 4, 5, 6), "2026-02-03": (3, 0, 0, 0),
+    " 2026-02-03T04:05:06+02:00\n": (3, 2, 5, 6), "2026-02-03 04:05:06.000": (3, 4, 5, 6), "2026-02-03T04:05": (3, 4, 5, 0),
+    "10:30:00": None, "2026-02-30": None, "2026-02-03x04:05": None, "yesterday": None, "": None, "0001-01-01T00:00:00+02:00": None}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_scan_times_are_iso_8601_in_utc(spark, zone):
+    bodies = [f"<r><x><scan_start>{text}</scan_start></x></r>" for text in ISO_TIMES]
+    files = spark.createDataFrame([(i, "r", "f", body) for i, body in enumerate(bodies)], "report_id int, run_id string, file_path string, body string")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = {r.report_id: r.s for r in host_documents(files).select("report_id", F.unix_seconds("scan_time").alias("s")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    times = [datetime(2026, 2, *t, tzinfo=timezone.utc) if t else DEFAULT_AS_OF for t in ISO_TIMES.values()]
+    assert found == {i: int(t.timestamp()) for i, t in enumerate(times)}
+
+
+def test_rules_file(spark, golden_dir, tmp_path):
+    rules = [{k: v for k, v in zip(FIELDS, (r[1], r[2], r[3], r[4], r[5], r[6], r[7])) if v is not None} for r in builders.RULES]
+    write = lambda text: str((tmp_path / "rules.yml").write_text(text) and tmp_path / "rules.yml")
+    columns = ("old_tactic", "old_technique_id", "old_confidence", "new_tactic", "new_technique_id", "new_confidence", "new_entry")
+    same = by_place(jobs.remap_with_rules(spark, golden_dir, write(yaml.safe_dump({"rules": rules, "version": 3}))).collect(), *columns)
+    assert len(same) == 13 and all(row[:3] == row[3:6] for row in same.values()) and same[0, 0, 1][6] == 11
+    edited = write("rules:\n- match_type: cwe\n  pattern: 1004\n  technique_id: T1\n  confidence: 0.60\n- {match_type: finding_name, tactic: ~}\n")
+    found = by_place(jobs.remap_with_rules(spark, golden_dir, edited).collect(), *columns[3:])
+    assert found[0, 0, 1] == ("Unknown", "T1", 0.6, 1) and found[0, 0, 0] == ("Unknown", None, 0.5, 2)  # an absent pattern is empty and matches
+    for text in ("", "rules: []", "rules: {a: 1}", "- a", "rules: [x]", "rules: [{pattern: [a]}]", "rules: ["):
+        with pytest.raises(ValueError):
+            read_rules(spark, write(text + "\n"))
+    with pytest.raises(AnalysisException):
+        read_rules(spark, str(tmp_path / "missing.yml"))
+
+
 def test_folder_of_reports(spark, tmp_path):
     files = {("run_id=a%2Fb+c", "1.json"): b'{"site":\r\n[]}', ("run_id=a%2Fb+c", "1.xml"): b"", ("run_id=r", "22.xml"): "<r>é</r>".encode(),
              ("run_id=r", "notes.txt"): b"x", ("run_id=r", "notes.json"): b"x"}
@@ -71,13 +125,17 @@ def test_scan_coverage(spark, golden_dir):
 def test_results_outlive_a_session(spark, golden_dir, tmp_path):
     state = lambda s: sorted(map(str, jobs.record_verdicts(s, golden_dir, str(tmp_path / "verdicts")).collect()))
     assert state(spark) == state(spark.newSession())
-    for job, form in ((jobs.export_report, "parquet"), (jobs.write_findings, "csv")):
-        folder = str(tmp_path / job.__name__)
-        job(spark, golden_dir, folder)
-        first = current_version(spark, folder)
-        rows = job(spark.newSession(), golden_dir, folder).count()
-        second = current_version(spark, folder)
-        assert first != second and spark.read.format(form).option("header", True).load(second).count() == rows == 13
+    for job, form in ((jobs.export_report, "parquet"), (jobs.write_findings, "csv"), (jobs.siem_export, "parquet")):
+        folder = tmp_path / job.__name__
+        job(spark, golden_dir, str(folder))
+        rows = job(spark.newSession(), golden_dir, str(folder)).count()
+        version = current_version(spark, str(folder))
+        assert spark.read.format(form).option("header", True).load(version).count() == rows == 13
+        assert {p.name for p in folder.iterdir()} == {"versions", version.rsplit("/", 1)[1]}  # the first one is gone
+
+
+def test_results_have_a_fixed_place(spark):
+    assert results_dir(spark, "x") == results_dir(spark.newSession(), "x")
 
 
 def test_findings_take_their_latest_verdict(spark, golden_dir):

@@ -92,8 +92,8 @@ def test_streaming_report_ingest_matches_batch(spark, golden_dir):
     want = jobs.dedup_findings(spark, golden_dir)
     cols = want.columns
     assert _rows(got.select(*cols), *cols) == _rows(want, *cols)
-    rejected = spark.read.parquet(f"{base}/out/rejected_inputs/web").count()
-    assert rejected == 3
+    rejected, want = report_stream.rejected_inputs(spark, f"{base}/out"), jobs.rejected_inputs(spark, golden_dir)
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, want.select(*rejected.columns).collect()))
 
 
 def test_streaming_verdicts(spark, golden_dir):
@@ -113,16 +113,19 @@ def test_incremental_runs(spark, golden_dir):
     web, host, rules, runs = src.web_files(), src.host_files(), src.rules(), src.runs()
     store = tempfile.mkdtemp(prefix="scanfold-incr-") + "/store"
     early = F.col("received_at") < F.lit(datetime(2026, 3, 1, 0, 3))
-    assert incremental.ingest_pass(spark, web.filter(early), host.filter(early), rules, runs, store, 0) == 1
+    assert incremental.ingest_pass(spark, web.filter(early), host.filter(early), rules, runs, store) == 1
     first = incremental.read_stored(spark, store).count()
-    assert incremental.ingest_pass(spark, web, host, rules, runs, store, 1) == 1  # late files of run-1
-    assert incremental.ingest_pass(spark, web, host, rules, runs, store, 2) == 0  # nothing new
+    assert incremental.ingest_pass(spark, web, host, rules, runs, store) == 1  # late files of run-1
+    assert incremental.ingest_pass(spark, web, host, rules, runs, store) == 0  # nothing new
     stored = incremental.read_stored(spark, store)
     full = jobs.process_reports(spark, golden_dir).filter("run_id = 'run-1'")
     assert stored.count() == full.count() >= first
     assert {r["run_id"] for r in stored.collect()} == {"run-1"}  # run-2 is still open
     ranks = sorted(r["rank_in_run"] for r in stored.collect())
     assert ranks == list(range(1, len(ranks) + 1))
+    # Rows of a pass that stopped before its log entry are never seen.
+    stored.write.parquet(f"{store}/enriched/version=1")
+    assert incremental.read_stored(spark, store).count() == len(ranks)
 
 
 def test_absent_web_source_and_verdicts(spark, golden_dir, tmp_path):

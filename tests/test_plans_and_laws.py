@@ -161,3 +161,16 @@ def test_processing_jobs_parse_each_report_once(spark, golden_dir, monkeypatch):
         seen.clear()
         job(spark, golden_dir)
         assert seen == [parses], job.__name__
+
+
+def test_ranking_computes_its_input_once(spark):
+    """Range bounds are sampled from stored rows, not by a second run of what made them."""
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5000).mapInArrow(count, "id long")
+    assert with_rank(rows, [F.col("id").desc()]).filter("rank = 5000 - id").count() == 5000 == made.value
