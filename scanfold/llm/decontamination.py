@@ -1,13 +1,13 @@
-"""Benchmark items that leaked into documents.
+"""Benchmark items that occur in documents, also when slightly edited.
 
-Every window of a document that is as long as an item gets a SimHash
-fingerprint of its five-word shingles. An index over blocks of the items'
-fingerprints finds all items within a Hamming radius: of ``BLOCKS`` blocks, one
-at least differs in no more than ``RADIUS // BLOCKS`` bits. Candidates are then
-verified by exact similarity of shingles weighted by their counts.
+Texts are compared by their five-word shingles with repeats. A window of a document
+that is similar to an item holds one of the item's rarest shingles at least, so
+only windows around those are looked at, each with the items that own the
+shingle. Such a window gets a SimHash fingerprint of two blocks. If both
+fingerprints differ in no more than ``RADIUS`` bits, one block at least differs in half of that
+or less, which few unrelated pairs do. What passes is verified by exact similarity.
 
-Similar windows share a shingle with the item, so windows without any benchmark
-shingle are skipped before fingerprints are made; this loses nothing.
+Scripts that put no blanks between words count each character as a word.
 """
 
 from __future__ import annotations
@@ -16,91 +16,120 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scanfold.llm.shingles import LETTERS_AND_DIGITS, SHINGLE_WORDS, chunks, shingle_hashes, text_bytes, word_hashes
+from scanfold.llm.shingles import LETTERS_AND_DIGITS, SHINGLE_WORDS, chunks, mix, shingle_hashes, text_bytes, word_hashes
 
 SIMILARITY = 0.75
-RADIUS = 23
-BLOCKS = 8
-PACK_ITEMS = 20_000
-_FILTER_BITS = 20
+# Similar windows differ in 22 of 128 bits on average, with a deviation of about 4; unrelated ones in 64.
+RADIUS = 43
+PACK_BYTES = 48 << 20
+_FILTER_BITS = 22
 _LEAKS = "key long, item_id long, similarity double, first_word long, words int"
-
-
-def _close_bytes() -> np.ndarray:
-    """For each pair of byte values, whether they differ in few enough bits."""
-    both = np.arange(256, dtype=np.uint8)
-    return np.unpackbits((both[:, None] ^ both)[..., None], axis=2).sum(axis=2) <= RADIUS // BLOCKS
-
-
-def fingerprints(sums: np.ndarray) -> np.ndarray:
-    """Eight bytes from 64 weighted bit sums."""
-    return np.packbits(sums > 0, axis=1)
-
-
-def bit_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running sums, from zero, of each hash bit as +1 or -1."""
-    signs = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
-    return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(signs, axis=0, dtype=np.int32)])
-
-
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared over joint weight of two bags of shingles."""
-    values, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right = np.bincount(place[:len(a)], minlength=len(values)), np.bincount(place[len(a):], minlength=len(values))
-    return float(np.minimum(left, right).sum() / np.maximum(left, right).sum())
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+# First bytes of the characters above.
+_MAYBE_UNSPACED = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xF5)])
+
+
+def shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of texts: the first one's place, all shingle hashes, their bounds and the words of each text."""
+    raw, offsets = text_bytes(texts)
+    if _MAYBE_UNSPACED[raw].any():
+        raw, offsets = text_bytes(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+    for a, b in chunks(offsets):
+        words, _, bounds = word_hashes(raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], LETTERS_AND_DIGITS)
+        yield a, *shingle_hashes(words, bounds), np.diff(bounds)
+
+
+def window_prints(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The fingerprint of each window of ``size`` shingles, as two blocks of 64 bits."""
+    both = np.column_stack([hashes, mix(hashes)])
+    signs = np.unpackbits(both.view(np.uint8).reshape(len(hashes), -1), axis=1).astype(np.int32) * 2 - 1
+    sums = np.concatenate([np.zeros((1, signs.shape[1]), np.int32), np.cumsum(signs, axis=0, dtype=np.int32)])
+    return np.packbits(sums[size:] - sums[:-size] > 0, axis=1).view(np.uint64)
+
+
+def may_be_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether fingerprints are within the radius: first by one close block, then by both."""
+    apart = np.bitwise_count(a ^ b)
+    return (apart.min(axis=1) <= RADIUS // 2) & (apart.sum(axis=1) <= RADIUS)
+
+
+def common_shingles(hashes: np.ndarray, item: np.ndarray, size: int) -> np.ndarray:
+    """How many shingles each window of ``size`` has in common with an item, repeats included."""
+    values, counts = np.unique(item, return_counts=True)
+    at = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
+    places = np.flatnonzero(values[at] == hashes)
+    places = places[np.argsort(at[places], kind="stable")]
+    value = at[places]
+    # If the item has a shingle c times, one in a window counts unless c others in the window come before it.
+    earlier = np.arange(len(places)) - counts[value]
+    known = (earlier >= 0) & (value[np.maximum(earlier, 0)] == value)
+    first = np.maximum(np.where(known, places[np.maximum(earlier, 0)] + 1, 0), places - size + 1)
+    change = np.bincount(first, minlength=len(hashes) + 1) - np.bincount(places + 1, minlength=len(hashes) + 1)
+    return np.cumsum(change)[:len(hashes) - size + 1]
 
 
 class BenchmarkIndex:
-    """Fingerprint blocks of the items, by item length in words."""
+    """The items' shingles and fingerprints, and for each rare shingle the items that own it."""
 
     def __init__(self, ids: list[int], texts: list[str | None]):
-        raw, offsets = text_bytes(pa.array(texts, pa.string()))
-        words, _, bounds = word_hashes(raw, offsets, LETTERS_AND_DIGITS)
-        hashes, ends = shingle_hashes(words, bounds)
-        lengths = np.diff(bounds)
-        close = _close_bytes()
-        self.groups: dict[int, tuple[list[int], list[np.ndarray], np.ndarray, np.ndarray]] = {}
-        own = {int(i): hashes[ends[i]:ends[i + 1]] for i in np.flatnonzero(lengths >= SHINGLE_WORDS)}
-        for length in sorted({int(lengths[i]) for i in own}):
-            members = [i for i in own if lengths[i] == length]
-            prints = np.concatenate([fingerprints(bit_sums(own[i])[-1:]) for i in members])
-            self.groups[length] = [ids[i] for i in members], [own[i] for i in members], prints, close[prints.T].transpose(0, 2, 1)
-        self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *own.values()]))
+        self.ids, self.lengths, self.bags = [], [], []
+        for first, hashes, bounds, words in shingles(pa.array(texts, pa.string())):
+            for i in np.flatnonzero(words >= SHINGLE_WORDS):
+                self.ids.append(ids[first + int(i)])
+                self.lengths.append(int(words[i]))
+                self.bags.append(hashes[bounds[i]:bounds[i + 1]])
+        if not self.ids:
+            return
+        self.prints = np.concatenate([window_prints(bag, len(bag)) for bag in self.bags])
+        sizes = np.array([len(bag) for bag in self.bags])
+        _, place, counts = np.unique(joined := np.concatenate(self.bags), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((counts[place], owner))
+        # A similar text lacks a quarter of an item's shingles at most, so it has one of any quarter and one more.
+        needed = sizes - np.ceil(SIMILARITY * sizes).astype(np.int64) + 1
+        rare = order[np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(needed, sizes)]
+        entries = np.unique(np.array([joined[rare], owner[rare].astype(np.uint64)]), axis=1)
+        self.rare, self.owners = entries[0], entries[1].astype(np.int64)
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
-        self.seen[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
+        self.seen[self.rare >> np.uint64(64 - _FILTER_BITS)] = True
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of shingles that occur in the benchmark."""
+        """Places of rare benchmark shingles."""
         maybe = np.flatnonzero(self.seen[hashes >> np.uint64(64 - _FILTER_BITS)])
-        if not len(maybe):
-            return maybe
-        at = np.minimum(np.searchsorted(self.shingles, hashes[maybe]), len(self.shingles) - 1)
-        return maybe[self.shingles[at] == hashes[maybe]]
+        at = np.minimum(np.searchsorted(self.rare, hashes[maybe]), len(self.rare) - 1)
+        return maybe[self.rare[at] == hashes[maybe]]
+
+    def candidates(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items with the first and last place of their rare shingles, once for each stretch of text."""
+        first, last = (np.searchsorted(self.rare, hashes[known], side) for side in ("left", "right"))
+        open_stretches: dict[int, tuple[int, int]] = {}
+        for place, a, b in zip(known.tolist(), first.tolist(), last.tolist()):
+            for item in self.owners[a:b].tolist():
+                start, end = open_stretches.get(item, (place, place))
+                if place - end > len(self.bags[item]):
+                    yield item, start, end
+                    start = place
+                open_stretches[item] = start, place
+        for item, (start, end) in open_stretches.items():
+            yield item, start, end
 
     def leaks(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """Of a text's shingles, each leaked item with its most similar window: (item, similarity, first word, words)."""
-        longest = max(self.groups)
-        for run in np.split(known, np.flatnonzero(np.diff(known) > longest) + 1):
-            low, high = max(0, int(run[0]) - longest), min(len(hashes), int(run[-1]) + longest)
-            sums = bit_sums(hashes[low:high])
-            for length, (ids, bags, prints, close) in self.groups.items():
-                size = min(length - SHINGLE_WORDS + 1, high - low)
-                starts = np.arange(high - low - size + 1)
-                starts = starts[np.searchsorted(run, starts + low + size) > np.searchsorted(run, starts + low)]
-                windows = fingerprints(sums[starts + size] - sums[starts])
-                near = np.zeros((len(starts), len(ids)), bool)
-                for b in range(BLOCKS):
-                    near |= close[b][windows[:, b]]
-                at, item = np.nonzero(near)
-                distance = np.unpackbits(windows[at] ^ prints[item], axis=1).sum(axis=1)
-                at, item = at[distance <= RADIUS], item[distance <= RADIUS]
-                for i in np.unique(item):
-                    found = [(weighted_similarity(hashes[low + s:low + s + size], bags[i]), -int(low + s)) for s in starts[at[item == i]]]
-                    best, first = max(found)
-                    if best >= SIMILARITY:
-                        yield ids[i], best, -first, length
+        for item, start, end in self.candidates(hashes, known):
+            bag = self.bags[item]
+            size = min(len(bag), len(hashes))
+            low = max(0, start - size + 1)
+            near = hashes[low:end + size]
+            close = may_be_close(window_prints(near, size), self.prints[item])
+            if close.any():
+                common = np.where(close, common_shingles(near, bag, size), 0)
+                best = int(common.argmax())
+                similarity = common[best] / (len(bag) + size - common[best])
+                if similarity >= SIMILARITY:
+                    yield self.ids[item], float(similarity), low + best, self.lengths[item]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -109,16 +138,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", te
     Case and punctuation don't count. Items under five words, too short to tell
     a leak, take no part; nor do null and empty texts. An item found in several
     places of a document gives a row for each stretch of text. Items go to the
-    tasks in packs of ``PACK_ITEMS``, each of which reads the documents once.
+    tasks in packs of about ``PACK_BYTES`` of text, each of which reads the documents once.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text")).filter("text is not null").distinct()
-    packs = -(-items.count() // PACK_ITEMS)
+    packs = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PACK_BYTES)
     found = spark.createDataFrame([], _LEAKS)
     for pack in range(packs):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(packs)) == pack).toPandas()
         index = BenchmarkIndex(part["item_id"].tolist(), part["text"].tolist())
-        if index.groups:
+        if index.ids:
             found = found.union(_search(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), spark.sparkContext.broadcast(index)))
     return found.withColumnRenamed("key", key)
 
@@ -127,16 +156,13 @@ def _search(docs: DataFrame, shared) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            raw, offsets = text_bytes(batch["text"])
             rows = []
-            for a, b in chunks(offsets):
-                words, _, bounds = word_hashes(raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], LETTERS_AND_DIGITS)
-                hashes, ends = shingle_hashes(words, bounds)
+            for first, hashes, bounds, _ in shingles(batch["text"]):
                 known = index.known(hashes)
-                owner = np.searchsorted(ends, known, "right") - 1
+                owner = np.searchsorted(bounds, known, "right") - 1
                 for i in np.unique(owner):
-                    own = hashes[ends[i]:ends[i + 1]]
-                    rows += [(batch["key"][a + int(i)].as_py(), *leak) for leak in index.leaks(own, known[owner == i] - ends[i])]
+                    own = hashes[bounds[i]:bounds[i + 1]]
+                    rows += [(batch["key"][first + int(i)].as_py(), *leak) for leak in index.leaks(own, known[owner == i] - bounds[i])]
             columns = list(zip(*rows)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "item_id", "similarity", "first_word", "words"])

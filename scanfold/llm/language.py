@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from scanfold.llm.linear import support_vector_machine
 from scanfold.llm.shingles import chunks, text_bytes
+from scanfold.llm.storage import stored
 
 SAMPLE_PER_LANGUAGE = 1000
+SAMPLE = 16_000
 SLOTS = 4096
 UNKNOWN = "und"
 
@@ -38,7 +40,12 @@ FAMILIES = {
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower()], np.uint32)
-_has_letter = re.compile(r"[^\W\d_]").search
+_latin_letter = re.compile("[A-Za-z]").search
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; numbers such as fractions are none."""
+    return bool(_latin_letter(text)) or any(map(str.isalpha, text))
 
 
 def family(language: str) -> str:
@@ -94,10 +101,19 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", language: str = "lang", sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most ``sample`` texts of each language, the ones with the smallest hashed keys."""
-    order = Window.partitionBy("y").orderBy("h")
-    rows = (labelled.filter(F.col(text).isNotNull()).select(F.col(language).cast("string").alias("y"), F.xxhash64(key).alias("h"), F.col(text).alias("t"))
-                    .filter("y is not null").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample))
+    """Fit on at most ``sample`` texts of each language and ``SAMPLE`` texts in all, the ones with the smallest hashes.
+
+    Hashes alone are compared and shuffled, then the sample's texts are read. The driver gets
+    16 KB of features for each, so no more than 256 MB. Rows that repeat key and text count once.
+    """
+    rows = (labelled.filter(F.col(text).isNotNull()).select(F.col(language).cast("string").alias("y"), F.xxhash64(key, text).alias("h"), F.col(text).alias("t"))
+                    .filter("y is not null"))
+    place = F.row_number().over(Window.partitionBy("y").orderBy("h"))
+    first = stored(rows.select("y", "h").distinct().withColumn("n", place).filter(F.col("n") <= sample), "smallest_hashes")
+    sample = min(sample, SAMPLE // max(1, first.select("y").distinct().count()))
+    chosen = first.filter(F.col("n") <= sample).select("y", "h")
+    # The sample bounds the broadcast.
+    rows = rows.join(F.broadcast(chosen), ["y", "h"]).dropDuplicates(["y", "h"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +152,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
         model, found = shared.value, []
         rows = (m for part in model.margins(texts) for m in part)
         for t, margins in zip(texts, rows):
-            known = model.families and t.is_valid and _has_letter(t.as_py())
+            known = model.families and t.is_valid and has_letter(t.as_py())
             found.append(model.predict(margins) if known else (UNKNOWN, 0.0))
         return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], names=["lang_pred", "score"])
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from scanfold.llm.names import unused
 from scanfold.llm.storage import stored
 
 # One of two sites may quote the other; a line that unrelated documents on a third site have too belongs to none of them.
@@ -89,13 +90,14 @@ def remove_boilerplate(docs: DataFrame, *, min_sites: int = MIN_SITES, key: str
     lines = lines.withColumn("site", F.col("site").cast("string"))
     lines = stored(without_copies(lines, boilerplate_lines(lines, min_sites), docs.select(same.alias("h"), F.col(text).alias("text"))), "spread_lines")
     common = boilerplate_lines(lines, min_sites)
+    k, h, numbers = unused(docs, "k", "h", "gone")
     gone = (lines.join(common, "line").filter(~F.col("place").eqNullSafe(F.col("first")))
-                 .groupBy(F.col("place.k").alias("_k"), F.col("place.h").alias("_h")).agg(F.collect_set("place.at").alias("_gone")))
+                 .groupBy(F.col("place.k").alias(k), F.col("place.h").alias(h)).agg(F.collect_set("place.at").alias(numbers)))
     # Documents meet their own few numbers, so a line that many share makes no hot key.
-    joined = docs.join(gone, F.col(key).eqNullSafe(F.col("_k")) & (same == F.col("_h")), "left")
-    kept = F.array_join(F.filter(split_lines(text), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return joined.select(*[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns],
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
+    joined = docs.join(gone, F.col(key).eqNullSafe(F.col(k)) & (same == F.col(h)), "left")
+    kept = F.array_join(F.filter(split_lines(text), lambda _, i: ~F.array_contains(numbers, i)), "\n")
+    return joined.select(*[F.when(F.col(numbers).isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns],
+                         F.coalesce(F.size(numbers), F.lit(0)).alias("removed_lines"))
 
 
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ Its probabilities are aggregated by host and by path. Empirical Bayes shrinks
 each host's mean toward the global one and each path's mean toward its host's,
 the more so the fewer documents it has; the strength of both priors comes from
 how much sites truly differ. The path's posterior then replaces the global
-prior in the document's odds.
+prior in the document's odds. It leaves the document itself out, whose evidence would
+count twice otherwise.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from scanfold.llm.linear import logistic_regression
+from scanfold.llm.names import unused
 from scanfold.llm.shingles import LETTERS_AND_DIGITS, chunks, text_bytes, word_hashes
 from scanfold.llm.storage import stored
 
@@ -36,38 +38,41 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def features(texts: pa.Array, markers: np.ndarray) -> Iterator[np.ndarray]:
-    """Rows of features for runs of texts; ``markers`` are sorted hashes of marking words."""
+def features(texts: pa.Array, markers: np.ndarray, worth: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of features for runs of texts; ``markers`` are sorted hashes of marking words, ``worth`` their weights."""
     raw, offsets = text_bytes(texts)
     for a, b in chunks(offsets):
         part, own = raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
         words, _, bounds = word_hashes(part, own, LETTERS_AND_DIGITS)
         again = np.concatenate([[False], words[1:] == words[:-1]])[:len(words)]
         again[bounds[:-1][bounds[:-1] < len(words)]] = False
-        marked = np.zeros(len(words), bool)
+        marked, value = np.zeros(len(words), bool), np.zeros(len(words))
         if len(markers):
-            marked = markers[np.minimum(np.searchsorted(markers, words), len(markers) - 1)] == words
+            at = np.minimum(np.searchsorted(markers, words), len(markers) - 1)
+            marked = markers[at] == words
+            value = np.where(marked, worth[at], 0)
         count, size = np.maximum(np.diff(bounds), 1), np.maximum(np.diff(own), 1)
-        hits = _sums(marked, bounds)
+        value = np.diff(np.concatenate([[0], np.cumsum(value)])[bounds])
         yield np.column_stack([
             *[np.minimum(_sums(kind[part], own) / size * 20, 3) for kind in (_SYMBOL, _DIGIT, _CAPITAL, _SHOUT)],
             np.minimum(_sums(again, bounds) / count * 10, 3), np.log1p(np.diff(bounds)) / 5, np.minimum(size / count / 10, 3),
-            np.minimum(hits, 1), np.minimum(hits / count * 20, 3)])
+            np.minimum(_sums(marked, bounds), 1), np.minimum(value / count * 5, 3)])
 
 
 @dataclass
 class QualityModel:
     markers: np.ndarray
+    worth: np.ndarray
     weights: np.ndarray
     share: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        odds = [x @ self.weights[:-1] + self.weights[-1] for x in features(texts, self.markers)]
+        odds = [x @ self.weights[:-1] + self.weights[-1] for x in features(texts, self.markers, self.worth)]
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *odds]), -15, 15)))
 
 
-def marking_words(sample: DataFrame) -> np.ndarray:
-    """Hashes of words that far more rejected documents hold than chance allows, at most ``MARKERS``."""
+def marking_words(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of words that far more rejected documents hold than chance allows, at most ``MARKERS``, and their log-odds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = text_bytes(batch["text"])
@@ -84,8 +89,11 @@ def marking_words(sample: DataFrame) -> np.ndarray:
     surplus = (F.col("bad") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base) + 1e-9)
     words = (sample.mapInArrow(run, "word long, n long, bad long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
                    .filter((F.col("n") >= 4) & (F.col("bad") >= 0.9 * F.col("n"))).withColumn("surplus", surplus).filter("surplus >= 4.5")
-                   .orderBy(F.desc("surplus"), "word").limit(MARKERS).select("word").toPandas())
-    return np.sort(words["word"].to_numpy(np.int64).view(np.uint64))
+                   .orderBy(F.desc("surplus"), "word").limit(MARKERS)
+                   .select("word", F.log((F.col("bad") + 0.5) / (F.col("n") - F.col("bad") + 0.5)).alias("worth")).toPandas())
+    hashes = words["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], words["worth"].to_numpy(np.float64)[order]
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) -> QualityModel:
@@ -99,37 +107,41 @@ def fit(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) -> QualityM
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     # The sample bounds the broadcast.
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good").filter("text is not null"), "labelled_sample")
-    markers = marking_words(rows)
+    markers, worth = marking_words(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = [row.tobytes() for part in features(batch["text"], markers) for row in part.astype(np.float64)]
+            x = [row.tobytes() for part in features(batch["text"], markers, worth) for row in part.astype(np.float64)]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), batch["good"]], names=["x", "good"])
 
     found = rows.mapInArrow(run, "x binary, good boolean").toPandas()
     y = found["good"].to_numpy(bool)
-    width = next(features(pa.array([""]), markers)).shape[1]
+    width = next(features(pa.array([""]), markers, worth)).shape[1]
     if not 0 < y.sum() < len(y):
-        return QualityModel(markers, np.zeros(width + 1), 0.5)
-    return QualityModel(markers, logistic_regression(np.frombuffer(b"".join(found["x"])).reshape(len(found), width), y), float(y.mean()))
+        return QualityModel(markers, worth, np.zeros(width + 1), 0.5)
+    return QualityModel(markers, worth, logistic_regression(np.frombuffer(b"".join(found["x"])).reshape(len(found), width), y), float(y.mean()))
 
 
-def shrunk(sites: DataFrame, level: str, toward: Column) -> DataFrame:
-    """Add ``level``: each site's mean (``s`` over ``n``) shrunk toward a prior mean.
+def prior_weight(sites: DataFrame, toward: Column) -> float:
+    """How many documents a prior mean counts for, from sites with ``n`` documents, sum ``s`` and sum of squares ``ss``.
 
-    The prior's weight in documents is the variance within sites over the
-    variance between them, both estimated from all sites.
+    That is the variance within sites over the variance between them, both estimated from all sites.
     """
     within = F.sum(F.col("ss") - F.col("s") ** 2 / F.col("n")) / F.greatest(F.sum(F.col("n") - 1), F.lit(1))
     spread = F.sum(F.col("n") * (F.col("s") / F.col("n") - toward) ** 2) - F.count("*") * within
     between = F.greatest(spread / F.greatest(F.sum("n"), F.lit(1)), F.lit(1e-9))
-    prior = sites.agg((F.greatest(within, F.lit(1e-9)) / between).alias("k")).first()["k"] or 1.0
-    return sites.withColumn(level, (F.col("s") + prior * toward) / (F.col("n") + prior))
+    return sites.agg((F.greatest(within, F.lit(1e-9)) / between).alias("k")).first()["k"] or 1.0
+
+
+def shrunk(total: Column, n: Column, toward: Column, weight: float) -> Column:
+    """The mean of ``n`` documents, drawn toward a prior mean that counts for ``weight`` documents."""
+    return (total + weight * toward) / (n + weight)
 
 
 def assess(docs: DataFrame, model: QualityModel, *, text: str = "text", host: str = "source", path: str = "lang") -> DataFrame:
     """Add ``evidence``, ``site_quality``, ``quality_score`` (all 0 to 1) and ``accepted`` to all documents.
 
+    ``site_quality`` is what the other documents of a document's path and host say; its own evidence counts once.
     Null texts read as empty. Documents without a host or path form a site of
     their own. Columns of these names are replaced.
     """
@@ -140,19 +152,26 @@ def assess(docs: DataFrame, model: QualityModel, *, text: str = "text", host: st
         return pa.array(shared.value.probabilities(texts), pa.float64())
 
     docs = docs.drop("evidence", "site_quality", "quality_score", "accepted")
+    own_host, own_path, record = unused(docs, "site_host", "site_path", "site_record")
     site = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (host, path)]
     scored = docs.withColumn("evidence", evidence(F.col(text)))
     p = F.col("evidence")
-    paths = stored(scored.groupBy(site[0].alias("_host"), site[1].alias("_path"))
+    sums = ("n", "s", "ss")
+    paths = stored(scored.groupBy(site[0].alias(own_host), site[1].alias(own_path))
                          .agg(F.count("*").alias("n"), F.sum(p).alias("s"), F.sum(p * p).alias("ss")), "path_quality")
-    overall = paths.agg(F.sum("s") / F.sum("n")).first()[0] or 0.5
-    hosts = shrunk(paths.groupBy("_host").agg(*[F.sum(c).alias(c) for c in ("n", "s", "ss")]), "host_quality", F.lit(overall))
-    posterior = stored(shrunk(paths.join(hosts.select("_host", "host_quality"), "_host"), "site_quality", F.col("host_quality"))
-                       .select("_host", "_path", "site_quality"), "site_quality")
+    overall = F.lit(paths.agg(F.sum("s") / F.sum("n")).first()[0] or 0.5)
+    hosts = paths.groupBy(own_host).agg(*[F.sum(c).alias(c) for c in sums])
+    host_weight = prior_weight(hosts, overall)
+    records = stored(paths.join(hosts.select(own_host, F.col("n").alias("host_n"), F.col("s").alias("host_s")), own_host), "site_records")
+    path_weight = prior_weight(records, shrunk(F.col("host_s"), F.col("host_n"), overall, host_weight))
+    records = records.select(own_host, own_path, F.struct("n", "s", "host_n", "host_s").alias(record))
+    others = lambda name, part: F.col(record)[name] - part
+    host_quality = shrunk(others("host_s", p), others("host_n", 1), overall, host_weight)
     odds = lambda x: F.log(x / (1 - x))
     inner = lambda x: F.least(F.greatest(x, F.lit(1e-6)), F.lit(1 - 1e-6))
-    total = odds(inner(p)) + odds(inner(F.col("site_quality"))) - odds(inner(F.lit(overall)))
-    return (scored.join(posterior, (site[0] == F.col("_host")) & (site[1] == F.col("_path")), "left").drop("_host", "_path")
+    total = odds(inner(p)) + odds(inner(F.col("site_quality"))) - odds(inner(overall))
+    return (scored.join(records, (site[0] == F.col(own_host)) & (site[1] == F.col(own_path)), "left")
+                  .withColumn("site_quality", shrunk(others("s", p), others("n", 1), host_quality, path_weight)).drop(own_host, own_path, record)
                   .withColumn("quality_score", 1 / (1 + F.exp(-total))).withColumn("accepted", F.col("quality_score") >= ACCEPT))
 
 

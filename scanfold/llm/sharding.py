@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from scanfold.llm.names import unused
 from scanfold.llm.storage import new_folder
 
 BUCKET_BYTES = 32 << 20
@@ -25,7 +27,7 @@ def shuffle_into_shards(docs: DataFrame, folder: str, *, shards: int = SHARDS, k
 
     The result has the rows' columns, ``shard`` from 0 and ``slot``, the place
     in the shard, gapless from 0; columns of the same names are replaced. Keys
-    should be unique: rows that share a key share a bucket. Null texts and null
+    should be unique: rows that share key and text share a bucket. Null texts and null
     keys are kept. An empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -33,7 +35,8 @@ def shuffle_into_shards(docs: DataFrame, folder: str, *, shards: int = SHARDS, k
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 8
     total = rows.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     buckets = max(1, -(-total // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(buckets)).cast("int")
+    number_column, = unused(rows, "bucket")
 
     # One number for each bucket_bytes of input.
     counts = np.zeros(buckets, np.int64)
@@ -46,8 +49,8 @@ def shuffle_into_shards(docs: DataFrame, folder: str, *, shards: int = SHARDS, k
 
     def shuffled(group: tuple, table: pa.Table) -> pa.Table:
         number = group[0].as_py()
-        table = table.drop_columns(["_bucket"])
-        table = table.take(pa.compute.sort_indices(table[key]))
+        table = table.drop_columns([number_column])
+        table = table.take(pa.compute.sort_indices(table, [(key, "ascending"), (text, "ascending")]))
         # Generator.permutation is a Fisher-Yates shuffle.
         table = table.take(np.random.default_rng([seed, number]).permutation(len(table)))
         place = shared.value[number] + np.arange(len(table), dtype=np.int64)
@@ -55,7 +58,7 @@ def shuffle_into_shards(docs: DataFrame, folder: str, *, shards: int = SHARDS, k
         slot = place - -(-shard * whole // shards)
         return table.append_column("shard", pa.array(shard.astype(np.int32))).append_column("slot", pa.array(slot))
 
-    (rows.withColumn("_bucket", bucket).groupBy("_bucket").applyInArrow(shuffled, schema)
+    (rows.withColumn(number_column, bucket).groupBy(number_column).applyInArrow(shuffled, schema)
          .write.partitionBy("shard").parquet(folder))
     return spark.read.schema(schema).parquet(folder)
 

@@ -158,7 +158,7 @@ def documents_in(file) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Read listed files back: ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``.
 
-    ``token_ids`` is binary: little-endian unsigned 32-bit integers.
+    ``token_ids`` is binary: little-endian unsigned 32-bit integers. Each file is a task of its own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +172,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                                                          names=["doc_id", "start", "token_ids"])
                         start += int(ends[-1])
 
-    return files.select("file", "start").repartition("file").mapInArrow(run, "doc_id long, start long, token_ids binary")
+    return files.select("file", "start").repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, token_ids binary")
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
