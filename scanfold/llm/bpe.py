@@ -104,6 +104,7 @@ class TextEncoder:
         """Free the known words. Spark keeps Python workers for later stages, which need the memory."""
         self.pieces.clear()
         self.runs.clear()
+        pa.default_memory_pool().release_unused()
 
     def _encode_run(self, run: str) -> bytes:
         """Ids of lower-cased usual characters without blanks; no word crosses a blank."""
