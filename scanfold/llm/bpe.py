@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
-CACHED_WORDS = 250_000
 SLICE_BYTES = 4 << 20
 
 # Characters that normalization only lower-cases, one to one and within this set.
@@ -62,11 +61,11 @@ def _byte_alphabet() -> dict[int, str]:
 class Known(dict):
     """A bounded cache: values are computed on first use, and frequent ones return soon after it is emptied."""
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, size: int):
+        self.make, self.size = make, size
 
     def __missing__(self, key):
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.size:
             self.clear()
         value = self[key] = self.make(key)
         return value
@@ -80,6 +79,8 @@ class TextEncoder:
     files with other rules than the usual ones are left to the library.
     """
 
+    cached_words = 250_000
+
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
@@ -94,8 +95,8 @@ class TextEncoder:
         digits = "".join(c for c in usual if unicodedata.category(c)[0] == "N")
         self.find_words = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^\\s{letters}{digits}]+").findall
         self.spell = _byte_alphabet().__getitem__
-        self.pieces = Known(self.encode_piece)
-        self.runs = Known(self._encode_run)
+        self.pieces = Known(self.encode_piece, self.cached_words)
+        self.runs = Known(self._encode_run, self.cached_words)
 
     def encode_piece(self, piece: str) -> bytes:
         raise NotImplementedError
@@ -133,7 +134,7 @@ class PairTable:
     def __init__(self, merges: list[tuple[int, int, int]]):
         self.rank = {(a, b): i for i, (a, b, _) in enumerate(merges)}
         self.parts = {made: (a, b, i) for i, (a, b, made) in enumerate(merges)}
-        self.compatible = Known(lambda pair: not self.joined(*pair))
+        self.compatible = Known(lambda pair: not self.joined(*pair), TextEncoder.cached_words)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts at one edge of a token, each with the rank of the merge that consumes it."""

@@ -39,6 +39,8 @@ _FRAME = "<III"
 class LibraryEncoder(TextEncoder):
     """Spells words with the tokenizer library's own model."""
 
+    cached_words = 400_000
+
     def encode_piece(self, piece: str) -> bytes:
         ids = [token.id for token in self.library.model.tokenize(piece)]
         return pack(f"<{len(ids)}I", *ids)
@@ -62,7 +64,6 @@ def tokenized(docs: DataFrame, definition: str, *, key: str = "doc_id", text: st
                 # Low and high bytes apart compress better.
                 ids = [squeeze.compress(x.view(np.uint8).reshape(-1, 4).T.tobytes()) for x in ids]
                 yield pa.RecordBatch.from_arrays([part["key"], pa.array(ids, pa.binary())], names=["key", "ids"])
-        encoder.forget()
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(run, "key long, ids binary")
 
