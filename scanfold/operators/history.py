@@ -14,6 +14,11 @@ _URL_PORT = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(?:\[[^\]/?#]*\]|[^:/?#]*
 PROBLEM = ("scanner", "asset", "port", "finding_name")
 
 
+def problem_port() -> Column:
+    """The port that tells problems on one asset apart: that of host findings, null for web findings."""
+    return F.when(F.col("scanner") == HOST_SCANNER, F.col("url_or_port"))
+
+
 def utc_day(time: str) -> Column:
     """The UTC day of a timestamp, whatever the session's zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
@@ -65,8 +70,7 @@ def problem_scans(findings: DataFrame, runs: DataFrame, **values: Column) -> Dat
     for the asset; ``latest`` is the place of the last one, and ``next_run_id`` and ``next_started_at`` are
     the scan directly after this one. ``values`` are aggregates over the problem's findings in the scan.
     """
-    port = F.when(F.col("scanner") == HOST_SCANNER, F.col("url_or_port"))
-    seen = findings.withColumn("port", port).groupBy(*PROBLEM, "run_id").agg(F.count("*").alias("findings"), *[v.alias(name) for name, v in values.items()])
+    seen = findings.withColumn("port", problem_port()).groupBy(*PROBLEM, "run_id").agg(F.count("*").alias("findings"), *[v.alias(name) for name, v in values.items()])
     by_asset = Window.partitionBy("_scanner", "_asset")
     in_order = by_asset.orderBy("started_at", "_run")
     scans = (seen.select(F.col("scanner").alias("_scanner"), F.col("asset").alias("_asset"), "run_id").distinct()

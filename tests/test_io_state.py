@@ -12,7 +12,7 @@ from scanfold.plans import incremental, jobs
 from scanfold.plans.stages import Sources
 from scanfold.plans.verdict_store import read_verdict_state, record_verdict_batch
 from scanfold.sources import csv_exchange
-from scanfold.streaming import report_stream, verdict_stream
+from scanfold.streaming import report_stream, urgent_alerts, verdict_stream
 
 
 def _rows(df, *cols):
@@ -96,6 +96,37 @@ def test_streaming_report_ingest_matches_batch(spark, golden_dir):
     assert sorted(map(str, rejected.collect())) == sorted(map(str, want.select(*rejected.columns).collect()))
 
 
+def test_urgent_problems_raise_one_alert_each(spark, golden_dir):
+    base = tempfile.mkdtemp(prefix="scanfold-alerts-")
+    files = {source: spark.read.parquet(f"{golden_dir}/{source}_scan_files.parquet") for source in urgent_alerts.SOURCES}
+    landings = {source: f"{base}/{source}" for source in files}
+    run = lambda: [q.awaitTermination() for q in urgent_alerts.start(spark, landings, f"{base}/out", f"{base}/ckpt", available_now=True)]
+    for source, rows in files.items():
+        _land(rows, landings[source])
+    run()
+    raised = lambda: sorted(str(tuple(r)) for r in urgent_alerts.alerts(spark, f"{base}/out").collect())
+    first = raised()
+
+    want = {}
+    for source, rows in files.items():
+        arrived = {r.report_id: r.received_at for r in rows.collect()}
+        for f in urgent_alerts.SOURCES[source](rows).collect():
+            if f.severity in ("Critical", "High"):
+                problem = (f.scanner, f.asset, f.url_or_port if source == "host" else None, f.finding_name)
+                place = (arrived[f.report_id], f.report_id, f.pos1, f.pos2, f.pos3)
+                new = (place, f.severity, f.run_id)
+                want[problem] = min(want.get(problem, new), new)
+    assert want and first == sorted(str((*p, severity, place[1], run_id, place[0])) for p, (place, severity, run_id) in want.items())
+
+    # The same reports again, under later ids and in other runs: nothing new. A batch repeated after a stop: the same alerts.
+    for source, rows in files.items():
+        _land(rows.withColumns({"report_id": F.col("report_id") + 1000, "run_id": F.lit("later")}), landings[source])
+    run()
+    for source, rows in files.items():
+        urgent_alerts.alert_batch(source, f"{base}/out")(rows, 0)
+    assert raised() == first
+
+
 def test_streaming_verdicts(spark, golden_dir):
     base = tempfile.mkdtemp(prefix="scanfold-vstream-")
     v = Sources(spark, golden_dir).verdicts().select(*[f.name for f in verdict_stream.VERDICTS.fields])
