@@ -14,7 +14,6 @@ DataFrame, which would then lose rows.
 
 from __future__ import annotations
 
-import base64
 import gzip
 import io
 import json
@@ -24,7 +23,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
 from scanfold.llm.files import located
@@ -235,6 +234,12 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True, **
     return reader.load(folder)
 
 
+def base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base32: ten hexadecimal digits are eight of base 32."""
+    parts = [F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for each page (``page_id, url, html``) to a new folder and return the archives' records.
 
@@ -252,11 +257,10 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     revisits = digests.join(first, "digest").filter("page_id > first_id").select("page_id", "first_id").distinct()
     rows = pages.join(revisits, "page_id", "left")
     revisit = F.col("first_id").isNotNull()
-    digest = F.udf(lambda h: base64.b32encode(bytes.fromhex(h)).decode(), "string")
     (rows.select(F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
                  F.when(revisit, "revisit").otherwise("response").alias("record_type"),
                  F.col("url").alias("target_uri"), F.concat(F.lit("urn:page:"), F.col("first_id")).alias("refers_to"),
-                 digest(F.sha1("payload")).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+                 base32(F.sha1("payload")).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"),
                  F.when(~revisit, F.col("payload")).alias("payload"))
          .write.format("warc").mode("append").save(folder))
     return read_archives(spark, folder)

@@ -44,6 +44,12 @@ def test_archives_round_trip_with_revisits(spark):
     assert warc.archive_pages(pages.limit(0), new_folder(spark, "warc")).count() == 0
 
 
+def test_digests_in_base32(spark):
+    digests = [bytes(20), b"\xff" * 20, *[hashlib.sha1(b"%d" % i).digest() for i in range(500)]]
+    rows = spark.createDataFrame([(d.hex(),) for d in digests], "h string").select("h", warc.base32(F.col("h")).alias("b")).collect()
+    assert {r.h: r.b for r in rows} == {d.hex(): base64.b32encode(d).decode() for d in digests}
+
+
 def test_archives_of_other_writers(spark):
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     system, path = located(folder := new_folder(spark, "warc"))
