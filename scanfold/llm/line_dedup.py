@@ -87,7 +87,7 @@ def remove_boilerplate(docs: DataFrame, *, min_sites: int = MIN_SITES, key: str
     lines = (docs.select(F.col(key).alias("k"), same.alias("h"), F.col(site).alias("site"), F.posexplode(split_lines(text)).alias("at", "raw"))
                  .withColumn("raw", F.trim(F.regexp_replace("raw", "\r$", ""))).filter("raw != ''")
                  .select(F.xxhash64("raw").alias("line"), "site", F.struct("k", "h", "at").alias("place")))
-    lines = lines.withColumn("site", F.col("site").cast("string"))
+    lines = stored(lines.withColumn("site", F.col("site").cast("string")), "lines")  # read three times; texts are split once
     lines = stored(without_copies(lines, boilerplate_lines(lines, min_sites), docs.select(same.alias("h"), F.col(text).alias("text"))), "spread_lines")
     common = boilerplate_lines(lines, min_sites)
     k, h, numbers = unused(docs, "k", "h", "gone")
