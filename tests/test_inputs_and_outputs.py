@@ -19,6 +19,7 @@ from scanfold.operators.scoring import RiskWeights, read_weights
 from scanfold.plans import jobs
 from scanfold.plans.workspace import current_version, results_dir
 from scanfold.schemas import INPUT_TABLES
+from scanfold.sources import report_folder
 from scanfold.sources.report_folder import land_report_folder
 from scanfold.sources.reports import DEFAULT_AS_OF, host_documents, parse_web_reports
 from scanfold.sources.rule_file import FIELDS, read_rules
@@ -105,6 +106,20 @@ def test_folder_of_reports(spark, tmp_path):
                      ("host", 22): expect("r", "<r>é</r>".encode())}
 
 
+def test_many_small_reports_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_folder, "TASK_FILES", 10)
+    (tmp_path / "run_id=r").mkdir()
+    for i in range(40):
+        (tmp_path / f"run_id=r/{i}.json").write_text("{}" * (i % 3))
+    files = report_folder.read_report_folder(spark, str(tmp_path))
+    in_tasks = [r["count"] for r in files.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 40 and max(in_tasks) <= 10
+    # A store that only Spark reads gives the same rows.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.reports.link./in", f"file://{tmp_path}")
+    shown = lambda df: sorted(df.select("source", "report_id", "run_id", "size_bytes", "content_sha256", "body").collect())
+    assert shown(report_folder.read_report_folder(spark, "viewfs://reports/in")) == shown(files)
+
+
 def test_rescoring_with_edited_weights(spark, golden_dir, tmp_path):
     columns = ("old_score", "old_priority", "new_score", "new_priority")
     found = by_place(jobs.rescore_with_weights(spark, golden_dir).collect(), *columns)
