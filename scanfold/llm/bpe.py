@@ -109,7 +109,12 @@ class TextEncoder:
 
     def _encode_run(self, run: str) -> bytes:
         """Ids of lower-cased usual characters without blanks; no word crosses a blank."""
-        return b"".join([self.pieces["".join(map(self.spell, word.encode()))] for word in self.find_words(run)])
+        words = self.find_words(run)
+        if not run.isascii():  # visible ASCII characters stand for themselves
+            words = ["".join(map(self.spell, word.encode())) for word in words]
+        if len(words) == 1:  # the run itself is kept, so its word isn't kept once more
+            return self.pieces.get(words[0]) or self.encode_piece(words[0])
+        return b"".join(map(self.pieces.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null reads as empty."""

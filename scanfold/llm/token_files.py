@@ -39,7 +39,7 @@ _FRAME = "<III"
 class LibraryEncoder(TextEncoder):
     """Spells words with the tokenizer library's own model."""
 
-    cached_words = 400_000
+    cached_words = 600_000
 
     def encode_piece(self, piece: str) -> bytes:
         ids = [token.id for token in self.library.model.tokenize(piece)]
