@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from scanfold.schemas import HOST_DOCUMENT
 
-DOCUMENTS_PER_BATCH = 64
+DOCUMENTS_PER_BATCH = 16
 _TIME = re.compile(r"[\dW-]+([T ][\d:.,]+(Z|[+-][\d:]+)?)?")
 
 
@@ -70,21 +70,31 @@ def read_document(body: str | None) -> dict:
             "results": [_result(r) for r in listed_results(root)]}
 
 
-def read_documents(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by what ``read_document`` finds in it; other columns stay."""
-    kept = [c for c in files.columns if c != "body"]
+def parsed_batches(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
+    """``kept`` columns and what ``read_document`` finds in ``body``, a few documents at a time.
+
+    Results share no memory with the documents, which are let go before the next ones arrive.
+    """
     fields = to_arrow_schema(HOST_DOCUMENT)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, DOCUMENTS_PER_BATCH):
-                part = batch.slice(at, DOCUMENTS_PER_BATCH)
-                found = [read_document(body) for body in part["body"].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part[c] for c in kept] + [pa.array([d[f.name] for d in found], f.type) for f in fields],
-                    names=[*kept, *fields.names])
+    def parsed(part: pa.RecordBatch) -> pa.RecordBatch:
+        found = [read_document(body.as_py()) for body in part["body"]]
+        rows = pa.array(range(part.num_rows), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [part[c].take(rows) for c in kept] + [pa.array([d[f.name] for d in found], f.type) for f in fields],
+            names=[*kept, *fields.names])
+
+    for batch in batches:
+        for at in range(0, batch.num_rows, DOCUMENTS_PER_BATCH):
+            yield parsed(batch.slice(at, DOCUMENTS_PER_BATCH))
+        del batch
+        pa.default_memory_pool().release_unused()
 
+
+def read_documents(files: DataFrame) -> DataFrame:
+    """Replace ``body`` by what ``read_document`` finds in it; other columns stay."""
+    kept = [c for c in files.columns if c != "body"]
     schema = files.select(*kept).schema
     for field in HOST_DOCUMENT:
         schema = schema.add(field)
-    return files.select(*kept, "body").mapInArrow(run, schema)
+    return files.select(*kept, "body").mapInArrow(lambda batches: parsed_batches(batches, kept), schema)

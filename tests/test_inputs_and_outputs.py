@@ -8,6 +8,7 @@ import re
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 import yaml
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ from scanfold.plans import jobs
 from scanfold.plans.workspace import current_version, results_dir
 from scanfold.schemas import INPUT_TABLES
 from scanfold.sources import report_folder
+from scanfold.sources.host_xml import parsed_batches
 from scanfold.sources.report_folder import land_report_folder
 from scanfold.sources.reports import DEFAULT_AS_OF, host_documents, parse_web_reports
 from scanfold.sources.rule_file import FIELDS, read_rules
@@ -120,6 +122,20 @@ def test_many_small_reports_are_shared_among_tasks(spark, tmp_path, monkeypatch)
     assert shown(report_folder.read_report_folder(spark, "viewfs://reports/in")) == shown(files)
 
 
+def test_parsed_host_reports_are_let_go():
+    held = []
+
+    def arriving():
+        for _ in range(4):
+            held.append(pa.total_allocated_bytes())
+            yield pa.RecordBatch.from_pydict({"report_id": [1, 2], "body": ["<r>" + " " * 5_000_000 + "</r>", "<r>"]})
+
+    valid = []
+    for found in parsed_batches(arriving(), ["report_id"]):
+        valid += found["is_valid"].to_pylist()
+    assert valid == [True, False] * 4 and max(held) - held[0] < 1_000_000
+
+
 def test_rescoring_with_edited_weights(spark, golden_dir, tmp_path):
     columns = ("old_score", "old_priority", "new_score", "new_priority")
     found = by_place(jobs.rescore_with_weights(spark, golden_dir).collect(), *columns)
