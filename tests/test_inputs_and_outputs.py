@@ -136,6 +136,15 @@ def test_parsed_host_reports_are_let_go():
     assert valid == [True, False] * 4 and max(held) - held[0] < 1_000_000
 
 
+def test_stored_findings_are_listed_once(spark, golden_dir, monkeypatch):
+    reader, opened = type(spark.read), []
+    for name in ("load", "parquet"):
+        plain = getattr(reader, name)
+        monkeypatch.setattr(reader, name, lambda self, path, plain=plain: opened.append(path) or plain(self, path))
+    assert jobs.process_reports(spark, golden_dir).count()
+    assert len([path for path in opened if "/ingest" in path]) == 1
+
+
 def test_rescoring_with_edited_weights(spark, golden_dir, tmp_path):
     columns = ("old_score", "old_priority", "new_score", "new_priority")
     found = by_place(jobs.rescore_with_weights(spark, golden_dir).collect(), *columns)
