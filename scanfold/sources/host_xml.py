@@ -1,22 +1,25 @@
 """Reading host reports (XML): results at any depth, with text as written.
 
 Wrapper elements differ between exports, and a declared XML schema reads fixed
-paths only. So each document is parsed as a whole in the scan's task, in Arrow
-batches, and leaves it as typed results.
+paths only. So each document is parsed as a whole in the scan's task, which gets
+it piece by piece in Arrow batches, and leaves it as typed results.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scanfold.schemas import HOST_DOCUMENT
 
 DOCUMENTS_PER_BATCH = 16
+PIECE_CHARS = 1024
 _TIME = re.compile(r"[\dW-]+([T ][\d:.,]+(Z|[+-][\d:]+)?)?")
 
 
@@ -59,10 +62,13 @@ def iso_time(text: str | None) -> datetime | None:
         return None
 
 
-def read_document(body: str | None) -> dict:
+def read_document(pieces: Iterable[str | None]) -> dict:
     """``is_valid``, ``scan_start`` and ``results`` of one document; only well-formed XML is valid."""
+    parser = ElementTree.XMLParser()
     try:
-        root = ElementTree.fromstring(body or "")
+        for piece in pieces:
+            parser.feed(piece or "")
+        root = parser.close()
     except ElementTree.ParseError:
         return {"is_valid": False, "scan_start": None, "results": None}
     start = next(root.iter("scan_start"), None)
@@ -70,31 +76,51 @@ def read_document(body: str | None) -> dict:
             "results": [_result(r) for r in listed_results(root)]}
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[tuple[int, pa.RecordBatch | None, str | None]]:
+    """Each piece with the number of its document, and the first one with the document's ``kept`` columns.
+
+    Pieces share no memory with their batch, which is let go before the next one arrives.
+    """
+    document = 0
+    for batch in batches:
+        others, texts = batch.select(kept), batch["body"]
+        places = batch["piece"].to_pylist() if "piece" in batch.schema.names else [None] * batch.num_rows
+        for row, place in enumerate(places):
+            document += not place
+            yield document, None if place else others.take(pa.array([row])), texts[row].as_py()
+        del batch, others, texts
+        pa.default_memory_pool().release_unused()
+
+
 def parsed_batches(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
     """``kept`` columns and what ``read_document`` finds in ``body``, a few documents at a time.
 
-    Results share no memory with the documents, which are let go before the next ones arrive.
+    Pieces of a document follow each other, if need be into the next batch, and ``piece`` counts
+    them from 0. Where it is null or no column, ``body`` is a whole document.
     """
     fields = to_arrow_schema(HOST_DOCUMENT)
 
-    def parsed(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = [read_document(body.as_py()) for body in part["body"]]
-        rows = pa.array(range(part.num_rows), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [part[c].take(rows) for c in kept] + [pa.array([d[f.name] for d in found], f.type) for f in fields],
-            names=[*kept, *fields.names])
+    def documents() -> Iterator[tuple[pa.RecordBatch, dict]]:
+        for _, pieces in groupby(_pieces(batches, kept), itemgetter(0)):
+            _, others, first = next(pieces)
+            yield others, read_document(chain([first], map(itemgetter(2), pieces)))
 
-    for batch in batches:
-        for at in range(0, batch.num_rows, DOCUMENTS_PER_BATCH):
-            yield parsed(batch.slice(at, DOCUMENTS_PER_BATCH))
-        del batch
-        pa.default_memory_pool().release_unused()
+    for part in batched(documents(), DOCUMENTS_PER_BATCH):
+        others = pa.Table.from_batches([o for o, _ in part]).combine_chunks()
+        found = [pa.array([d[f.name] for _, d in part], f.type) for f in fields]
+        yield pa.RecordBatch.from_arrays([*(c.chunk(0) for c in others.columns), *found], names=[*kept, *fields.names])
 
 
 def read_documents(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by what ``read_document`` finds in it; other columns stay."""
+    """Replace ``body`` by what ``read_document`` finds in it; other columns stay.
+
+    Spark fills an Arrow batch up to a number of rows. Short pieces of documents keep it small,
+    however many documents a task reads and however long they are.
+    """
     kept = [c for c in files.columns if c != "body"]
     schema = files.select(*kept).schema
     for field in HOST_DOCUMENT:
         schema = schema.add(field)
-    return files.select(*kept, "body").mapInArrow(lambda batches: parsed_batches(batches, kept), schema)
+    pieces = F.regexp_extract_all("body", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    return (files.select(*kept, F.posexplode_outer(pieces).alias("piece", "body"))
+            .mapInArrow(lambda batches: parsed_batches(batches, kept), schema))

@@ -13,15 +13,16 @@ import pytest
 import yaml
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 import builders
 from scanfold.operators.rules import compile_rules, to_java_regex
 from scanfold.operators.scoring import RiskWeights, read_weights
 from scanfold.plans import jobs
 from scanfold.plans.workspace import current_version, results_dir
-from scanfold.schemas import INPUT_TABLES
-from scanfold.sources import report_folder
-from scanfold.sources.host_xml import parsed_batches
+from scanfold.schemas import HOST_DOCUMENT, INPUT_TABLES
+from scanfold.sources import host_xml, report_folder
+from scanfold.sources.host_xml import PIECE_CHARS, parsed_batches, read_documents
 from scanfold.sources.report_folder import land_report_folder
 from scanfold.sources.reports import DEFAULT_AS_OF, host_documents, parse_web_reports
 from scanfold.sources.rule_file import FIELDS, read_rules
@@ -136,6 +137,37 @@ def test_parsed_host_reports_are_let_go():
     assert valid == [True, False] * 4 and max(held) - held[0] < 1_000_000
 
 
+def test_host_reports_arrive_in_small_batches(spark, monkeypatch):
+    def sizes(batches, kept):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes]), pa.array([True]), pa.nulls(1, arrow_fields[1].type), pa.nulls(1, arrow_fields[2].type)],
+                                             names=["report_id", *arrow_fields.names])
+
+    arrow_fields = to_arrow_schema(HOST_DOCUMENT)
+    monkeypatch.setattr(host_xml, "parsed_batches", sizes)
+    body = F.concat(F.lit("<r>"), F.repeat(F.lit(" "), 30_000), F.lit("</r>"))
+    found = [r.report_id for r in read_documents(spark.range(1500, numPartitions=1).select(F.col("id").alias("report_id"), body.alias("body"))).collect()]
+    assert sum(found) > 1500 * 30_000 and max(found) < 16_000_000
+
+
+def test_host_reports_are_whole_after_arriving_in_pieces(spark):
+    # Characters of one to four bytes, so that pieces end at every kind of place.
+    texts = ["aé€😀\n" * n for n in (1, PIECE_CHARS // 5, PIECE_CHARS, 3 * PIECE_CHARS)]
+    report = "<report><results><result><host>h</host><description>{}</description></result></results></report>"
+    bodies = [report.format(t) for t in texts]
+    broken = [None, "", "<r>", "</r>" + bodies[3], bodies[3][:-1], bodies[3] + "<r/>"]
+    rows = [(i // 2, body) for i, body in enumerate([b for pair in zip(bodies + bodies[:2], broken) for b in pair])]
+    files = spark.createDataFrame(rows, "report_id int, body string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = read_documents(files).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r.report_id for r in found] == [i for i, _ in rows]
+    assert [r.results and r.results[0].description for r in found] == [t for text in texts + texts[:2] for t in (text, None)]
+    assert [r.is_valid for r in found] == [True, False] * 6
+
+
 def test_stored_findings_are_listed_once(spark, golden_dir, monkeypatch):
     reader, opened = type(spark.read), []
     for name in ("load", "parquet"):
