@@ -8,7 +8,7 @@ it piece by piece in Arrow batches, and leaves it as typed results.
 import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from xml.etree import ElementTree
 
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from scanfold.schemas import HOST_DOCUMENT
 
 DOCUMENTS_PER_BATCH = 16
+BYTES_PER_BATCH = 1_000_000
 PIECE_CHARS = 1024
 _TIME = re.compile(r"[\dW-]+([T ][\d:.,]+(Z|[+-][\d:]+)?)?")
 
@@ -93,22 +94,29 @@ def _pieces(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[tupl
 
 
 def parsed_batches(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
-    """``kept`` columns and what ``read_document`` finds in ``body``, a few documents at a time.
+    """``kept`` columns and what ``read_document`` finds in ``body``, a few documents at a time, long ones alone.
 
     Pieces of a document follow each other, if need be into the next batch, and ``piece`` counts
     them from 0. Where it is null or no column, ``body`` is a whole document.
     """
     fields = to_arrow_schema(HOST_DOCUMENT)
 
-    def documents() -> Iterator[tuple[pa.RecordBatch, dict]]:
+    def documents() -> Iterator[pa.RecordBatch]:
         for _, pieces in groupby(_pieces(batches, kept), itemgetter(0)):
             _, others, first = next(pieces)
-            yield others, read_document(chain([first], map(itemgetter(2), pieces)))
-
-    for part in batched(documents(), DOCUMENTS_PER_BATCH):
-        others = pa.Table.from_batches([o for o, _ in part]).combine_chunks()
-        found = [pa.array([d[f.name] for _, d in part], f.type) for f in fields]
-        yield pa.RecordBatch.from_arrays([*(c.chunk(0) for c in others.columns), *found], names=[*kept, *fields.names])
+            found = read_document(chain([first], map(itemgetter(2), pieces)))
+            yield pa.RecordBatch.from_arrays([*others.columns, *(pa.array([found.pop(f.name)], f.type) for f in fields)],
+                                             names=[*kept, *fields.names])
+
+    part, size = [], 0
+    for document in documents():
+        if part and (len(part) == DOCUMENTS_PER_BATCH or size + document.nbytes > BYTES_PER_BATCH):
+            yield from pa.Table.from_batches(part).combine_chunks().to_batches()
+            part, size = [], 0
+        part.append(document)
+        size += document.nbytes
+    if part:
+        yield from pa.Table.from_batches(part).combine_chunks().to_batches()
 
 
 def read_documents(files: DataFrame) -> DataFrame:

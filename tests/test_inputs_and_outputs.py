@@ -150,6 +150,16 @@ def test_host_reports_arrive_in_small_batches(spark, monkeypatch):
     assert sum(found) > 1500 * 30_000 and max(found) < 16_000_000
 
 
+def test_long_host_reports_leave_the_parser_alone():
+    report = "<report><results><result><host>h</host><description>{}</description></result></results></report>"
+    lengths = [10, 3_000_000, 3_000_000, *[10] * 17]
+    batch = pa.RecordBatch.from_pydict({"report_id": list(range(20)), "body": [report.format("a" * n) for n in lengths]})
+    found = list(parsed_batches(iter([batch]), ["report_id"]))
+    assert [b.num_rows for b in found] == [1, 1, 1, 16, 1]
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert [(r["report_id"], len(r["results"][0]["description"])) for r in rows] == list(enumerate(lengths))
+
+
 def test_host_reports_are_whole_after_arriving_in_pieces(spark):
     # Characters of one to four bytes, so that pieces end at every kind of place.
     texts = ["aé€😀\n" * n for n in (1, PIECE_CHARS // 5, PIECE_CHARS, 3 * PIECE_CHARS)]
