@@ -49,8 +49,8 @@ SECTION_COLS = ("section", "label", "rank", "rows", "pct")
 
 
 # ---------------------------------------------------------------- helpers
-def _write(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
-    """Overwrite a stored table."""
+def _write_read(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> DataFrame:
+    """Overwrite a stored table and return it read back."""
     if partition_by:
         # Rebalance on the partition columns: AQE splits a hot partition value
         # over several tasks and merges small ones, so each value is written
@@ -60,11 +60,6 @@ def _write(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") ->
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.format(fmt).save(path)
-
-
-def _write_read(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> DataFrame:
-    """Overwrite a stored table and return it read back."""
-    _write(df, path, partition_by, fmt)
     # The schema is known: reading with it skips footer reads and type
     # inference of the partition values (partition columns come last, as
     # Spark lays them out).
@@ -207,10 +202,8 @@ def _store_with_quarantine(spark, rows: DataFrame, out: str, cols, partition_by=
     """One write of finding rows and their reject rows: ``out/ingest/kind=finding``
     holds the findings (partitioned by ``partition_by``), ``kind=reject`` the
     quarantine. Returns the stored findings."""
-    both = stages.with_kind(rows, *cols)
-    ingest = f"{out}/ingest"
-    _write(both, ingest, partition_by=["kind", *partition_by])
-    return _read_or_empty(spark, f"{ingest}/kind=finding", both.drop("kind").schema).select(*cols)
+    stored = _write_read(stages.with_kind(rows, *cols), f"{out}/ingest", partition_by=["kind", *partition_by])
+    return stored.filter(F.col("kind") == "finding").select(*cols)
 
 
 def process_reports(spark: SparkSession, base_dir: str) -> DataFrame:
